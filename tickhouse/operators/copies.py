@@ -26,7 +26,9 @@ LATEST_BARS_SQL = """WITH c AS (
     CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS BIGINT) AS volume,
     fetched_at FROM quote_loads),
 r AS (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-        ORDER BY fetched_at DESC, load_id DESC) AS rn,
+        ORDER BY fetched_at DESC, load_id DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+          low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
+          volume DESC NULLS LAST) AS rn,
       count(*) OVER (PARTITION BY ticker, trade_date) AS copies FROM c)
 SELECT ticker, trade_date, open, high, low, close, adj_close, volume, load_id, copies
 FROM r WHERE rn = 1"""

@@ -13,8 +13,51 @@ from pyspark.sql import functions as F
 from tickhouse.functions.cleaning import strip_space
 from tickhouse.operators.copies import close_series
 
-BY_TICKER = Window.partitionBy("ticker").orderBy("trade_date")
-BY_TICKER_DESC = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
+
+# The close series and returns in plain SQL (DuckDB dialect): newest copy with
+# a close per key, actions mapped to the interval (previous day, day].
+CLOSE_SERIES_SQL = """
+c AS (SELECT ticker, trade_date, load_id, fetched_at,
+        CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM quote_loads),
+s AS (SELECT ticker, trade_date, arg_max(close, (fetched_at, load_id, close)) AS close
+      FROM c WHERE close IS NOT NULL GROUP BY ticker, trade_date),
+sp AS (SELECT *, lag(trade_date) OVER w AS prev_day, lag(close) OVER w AS prev_close
+       FROM s WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)),
+ac AS (SELECT ticker, ex_date, lower(trim(action)) AS kind, value
+       FROM (SELECT DISTINCT * FROM corporate_actions)
+       WHERE lower(trim(action)) IN ('split', 'dividend')),
+adj AS (SELECT sp.ticker, sp.trade_date,
+          product(ac.value) FILTER (WHERE ac.kind = 'split') AS splits,
+          sum(ac.value) FILTER (WHERE ac.kind = 'dividend') AS divs
+        FROM sp JOIN ac ON ac.ticker = sp.ticker AND ac.ex_date > sp.prev_day
+          AND ac.ex_date <= sp.trade_date GROUP BY sp.ticker, sp.trade_date),
+r AS (SELECT sp.ticker, sp.trade_date, sp.close, sp.prev_close,
+        CASE WHEN sp.prev_close - coalesce(adj.divs, 0) > 0
+          THEN sp.close * coalesce(adj.splits, 1) / (sp.prev_close - coalesce(adj.divs, 0)) - 1
+        END AS ret
+      FROM sp LEFT JOIN adj USING (ticker, trade_date))"""
+
+DAILY_RETURNS_SQL = f"WITH {CLOSE_SERIES_SQL} SELECT ticker, trade_date, close, ret FROM r"
+
+READJUSTED_HISTORY_SQL = f"""WITH {CLOSE_SERIES_SQL},
+st AS (SELECT *, CASE WHEN ret IS NOT NULL THEN 1 / (1 + ret) ELSE prev_close / close END AS step
+       FROM r),
+h AS (SELECT ticker, trade_date, close,
+        first(close) OVER (PARTITION BY ticker ORDER BY trade_date DESC) *
+        coalesce(product(step) OVER (PARTITION BY ticker ORDER BY trade_date DESC
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS adj_close
+      FROM st)
+SELECT ticker, trade_date, close, adj_close, adj_close / close AS factor FROM h"""
+
+
+def by_ticker():
+    """Window over one ticker's series days, oldest first."""
+    return Window.partitionBy("ticker").orderBy("trade_date")
+
+
+def by_ticker_desc():
+    """Window over one ticker's series days, newest first."""
+    return Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
 
 
 def clean_actions(actions: DataFrame) -> DataFrame:
@@ -71,7 +114,7 @@ def returns_frame(quotes: DataFrame, actions: DataFrame) -> DataFrame:
         F.product(F.when(F.col("kind") == "split", F.col("value"))).alias("split_ratio"),
         F.sum(F.when(F.col("kind") == "dividend", F.col("value"))).alias("dividends"))
     joined = series.join(per_day, ["ticker", "trade_date"], "left")
-    prev_close = F.lag("close").over(BY_TICKER)
+    prev_close = F.lag("close").over(by_ticker())
     s = F.coalesce(F.col("split_ratio"), F.lit(1.0))
     d = F.coalesce(F.col("dividends"), F.lit(0.0))
     den = prev_close - d
@@ -94,8 +137,8 @@ def readjust(returns: DataFrame) -> DataFrame:
     missing. Computed as a running product over days newest-first."""
     step = F.when(F.col("ret").isNotNull(), F.try_divide(F.lit(1.0), 1 + F.col("ret"))) \
         .otherwise(F.try_divide(F.col("prev_close"), F.col("close")))
-    later = BY_TICKER_DESC.rowsBetween(Window.unboundedPreceding, -1)
-    last_close = F.first("close").over(BY_TICKER_DESC.rowsBetween(Window.unboundedPreceding,
+    later = by_ticker_desc().rowsBetween(Window.unboundedPreceding, -1)
+    last_close = F.first("close").over(by_ticker_desc().rowsBetween(Window.unboundedPreceding,
                                                                   Window.currentRow))
     with_step = returns.withColumn("_step", step)
     adj = last_close * F.coalesce(F.product("_step").over(later), F.lit(1.0))

@@ -15,7 +15,8 @@ CURATED_KEYS = ["ticker", "date"]
 CURATED_ORDER = ["started_at", "load_id"]
 
 
-def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFrame) -> None:
+def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFrame,
+               buckets: int = 64) -> None:
     """Upsert the given runs' adjusted bars into the curated ``table``.
 
     For each (ticker, date) the values of the latest run in (started_at,
@@ -24,7 +25,7 @@ def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFra
     bars = (adjusted_run_bars(quotes, runs)
             .join(runs.select("load_id", "started_at"), "load_id")
             .distinct())
-    upsert_partitioned(spark, table, bars, CURATED_KEYS, CURATED_ORDER)
+    upsert_partitioned(spark, table, bars, CURATED_KEYS, CURATED_ORDER, buckets=buckets)
 
 
 def curated_bars(spark: SparkSession, table: str) -> DataFrame:

@@ -35,32 +35,46 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql("SELECT * FROM IDENTIFIER(:t)", args={"t": table})
 
 
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(column: str, buckets: int) -> F.Column:
+    """Stable hash bucket of a key column, used as the partition of keyed
+    tables: a fixed number of directories however many keys exist."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-                       order: Sequence[str], partition_by: str = "ticker") -> None:
-    """Insert or update rows of a managed table partitioned by
-    ``partition_by``, keyed by ``keys``.
+                       order: Sequence[str], bucket_key: str = "ticker", buckets: int = 64) -> None:
+    """Insert or update rows of a managed keyed table.
 
     For every key the row with the greatest ``order`` wins; on a tie the
-    incoming row wins, so merging the same rows again changes nothing. Only
-    the partitions the batch touches are rewritten: their merged contents are
-    staged in the shared folder (a Parquet table cannot be overwritten from a
-    plan that reads it) and then replace those partitions. A missing table
-    is created from the batch."""
+    incoming row wins, so merging the same rows again changes nothing. The
+    table is partitioned into ``buckets`` hash buckets of ``bucket_key`` and
+    only the buckets the batch touches are rewritten: their merged contents
+    are staged in the shared folder (a Parquet table cannot be overwritten
+    from a plan that reads it) and then replace those partitions. A missing
+    table is created from the batch."""
+    batch = batch.drop(BUCKET_COLUMN)
     columns = batch.columns
     newest = F.max_by(F.struct(*columns), F.struct(*order, "_src"))
+    batch = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
+    layout = columns + [BUCKET_COLUMN]
     if not spark.catalog.tableExists(table):
         first = (batch.withColumn("_src", F.lit(1)).groupBy(*keys).agg(newest.alias("_r"))
-                 .select("_r.*").select(*columns))
-        (first.hint("rebalance", partition_by).write.format("parquet")
-         .partitionBy(partition_by).saveAsTable(table))
+                 .select("_r.*").withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
+        (first.select(*layout).repartition(BUCKET_COLUMN).write.format("parquet")
+         .partitionBy(BUCKET_COLUMN).saveAsTable(table))
         return
     current = spark.table(table)
-    touched = batch.select(partition_by).distinct()
-    existing = current.join(touched, partition_by, "left_semi").select(*columns)
-    both = existing.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
-    merged = both.groupBy(*keys).agg(newest.alias("_r")).select("_r.*").select(*columns)
+    touched = batch.select(BUCKET_COLUMN).distinct()
+    existing = current.join(touched, BUCKET_COLUMN, "left_semi").select(*layout)
+    both = (existing.withColumn("_src", F.lit(0))
+            .unionByName(batch.select(*layout).withColumn("_src", F.lit(1))))
+    merged = (both.groupBy(*keys).agg(newest.alias("_r")).select("_r.*")
+              .withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
     staging = fresh_path(spark, "upsert-staging")
-    merged.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(staging)
+    merged.select(*layout).repartition(BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(staging)
     staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
     (staged.write.option("partitionOverwriteMode", "dynamic")
      .insertInto(table, overwrite=True))

@@ -61,7 +61,7 @@ def start_stream_dedupe(stream: DataFrame, path: str, checkpoint: str,
 
 
 def start_latest_bars(stream: DataFrame, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
     """Keep ``table`` holding the newest copy of every bar as rows stream in.
 
     A stateful aggregation keeps, per (ticker, trade_date), the copy with the
@@ -77,7 +77,8 @@ def start_latest_bars(stream: DataFrame, table: str, checkpoint: str,
                       F.col("_w.fetched_at").alias("fetched_at"))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_partitioned(batch.sparkSession, table, batch, LATEST_KEYS, LATEST_ORDER)
+        upsert_partitioned(batch.sparkSession, table, batch, LATEST_KEYS, LATEST_ORDER,
+                           buckets=buckets)
 
     writer = (rows.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
