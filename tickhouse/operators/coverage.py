@@ -15,6 +15,34 @@ from pyspark.sql import functions as F
 from tickhouse.functions.cleaning import nan_to_null
 from tickhouse.operators.copies import close_series
 
+# Present bars against the calendar in plain SQL (DuckDB dialect).
+_PRESENT_SQL = """
+cal AS (SELECT DISTINCT trade_date FROM quote_loads),
+c AS (SELECT ticker, trade_date, load_id, fetched_at,
+        CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM quote_loads),
+s AS (SELECT ticker, trade_date, arg_max(close, (fetched_at, load_id, close)) AS close
+      FROM c WHERE close IS NOT NULL GROUP BY ticker, trade_date),
+rng AS (SELECT ticker, min(trade_date) AS lo, max(trade_date) AS hi, count(*) AS bars FROM s GROUP BY ticker),
+grid AS (SELECT rng.ticker, cal.trade_date FROM rng JOIN cal ON cal.trade_date BETWEEN rng.lo AND rng.hi)"""
+
+SYMBOL_COVERAGE_SQL = f"""WITH {_PRESENT_SQL},
+g AS (SELECT ticker, count(*) AS days FROM grid GROUP BY ticker)
+SELECT l.ticker, rng.lo AS first_bar, rng.hi AS last_bar, coalesce(rng.bars, 0) AS bars,
+  coalesce(g.days - rng.bars, 0) AS missing
+FROM listings l LEFT JOIN rng ON rng.ticker = l.ticker LEFT JOIN g ON g.ticker = l.ticker"""
+
+MISSING_BARS_SQL = f"""WITH {_PRESENT_SQL}
+SELECT grid.ticker, grid.trade_date,
+  EXISTS (SELECT 1 FROM quote_loads q WHERE q.ticker = grid.ticker AND q.trade_date = grid.trade_date) AS stored
+FROM grid ANTI JOIN s ON s.ticker = grid.ticker AND s.trade_date = grid.trade_date"""
+
+FORWARD_FILL_CLOSES_SQL = f"""WITH {_PRESENT_SQL}
+SELECT grid.ticker, grid.trade_date,
+  last_value(s.close IGNORE NULLS) OVER (PARTITION BY grid.ticker ORDER BY grid.trade_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close,
+  s.close IS NULL AS filled
+FROM grid LEFT JOIN s ON s.ticker = grid.ticker AND s.trade_date = grid.trade_date"""
+
 
 def trading_calendar(quotes: DataFrame) -> DataFrame:
     """Distinct trading days present in the landed bars."""

@@ -39,6 +39,50 @@ SYMBOL_SLICE_SQL = """SELECT fetch_id, date, 'BRV.B' AS ticker,
   CAST(CASE WHEN isnan(sym_brv_b_volume) THEN NULL ELSE sym_brv_b_volume END AS BIGINT) AS volume
 FROM wide_quotes"""
 
+REJECTED_SYMBOLS_SQL = "SELECT '048120' AS ticker, 'missing volume' AS reason"
+
+QUOTES_TO_WIDE_SQL = """WITH c AS (
+  SELECT load_id, ticker, trade_date, fetched_at,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+    CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS BIGINT) AS volume
+  FROM quote_loads
+  WHERE ticker IN ('IDXA', 'QTMX', 'BRV.B', '048120')
+    AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+        ORDER BY fetched_at DESC, load_id DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+          low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
+          volume DESC NULLS LAST) AS rn FROM c) WHERE rn = 1)
+SELECT trade_date AS date,
+  max(open) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_open,
+  max(high) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_high,
+  max(low) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_low,
+  max(close) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_close,
+  max(adj_close) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_adj_close,
+  max(volume) FILTER (WHERE ticker = 'IDXA') AS sym_idxa_volume,
+  max(open) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_open,
+  max(high) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_high,
+  max(low) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_low,
+  max(close) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_close,
+  max(adj_close) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_adj_close,
+  max(volume) FILTER (WHERE ticker = 'QTMX') AS sym_qtmx_volume,
+  max(open) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_open,
+  max(high) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_high,
+  max(low) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_low,
+  max(close) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_close,
+  max(adj_close) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_adj_close,
+  max(volume) FILTER (WHERE ticker = 'BRV.B') AS sym_brv_b_volume,
+  max(open) FILTER (WHERE ticker = '048120') AS sym_048120_open,
+  max(high) FILTER (WHERE ticker = '048120') AS sym_048120_high,
+  max(low) FILTER (WHERE ticker = '048120') AS sym_048120_low,
+  max(close) FILTER (WHERE ticker = '048120') AS sym_048120_close,
+  max(adj_close) FILTER (WHERE ticker = '048120') AS sym_048120_adj_close,
+  max(volume) FILTER (WHERE ticker = '048120') AS sym_048120_volume
+FROM n GROUP BY trade_date"""
+
 
 def symbol_columns(symbol: str, field: str) -> str:
     """Column name of a symbol's field in the wide frame."""

@@ -24,6 +24,85 @@ SELECT watchlist, count(*) AS runs, count(*) FILTER (WHERE delay > 3600) AS late
   (count(*) - count(DISTINCT as_of))::BIGINT AS reruns
 FROM r GROUP BY watchlist"""
 
+# Rows each run appends, in plain SQL (DuckDB dialect): the run's own rows for
+# its cleaned symbols inside (as_of - period, as_of], adjusted.
+RUN_BARS_SQL = """
+cr AS (SELECT load_id, watchlist, as_of, started_at,
+         CASE lower(trim(period)) WHEN '1mo' THEN 1 WHEN '3mo' THEN 3 WHEN '6mo' THEN 6
+           WHEN '1y' THEN 12 WHEN '2y' THEN 24 WHEN '5y' THEN 60 WHEN '10y' THEN 120 END AS months,
+         list_distinct(list_filter(list_transform(requested, lambda x: upper(trim(x))),
+                                   lambda x: x IS NOT NULL AND x <> '')) AS symbols,
+         requested
+       FROM fetch_runs),
+rb AS (SELECT q.*, cr.as_of, cr.started_at FROM quote_loads q JOIN cr USING (load_id)
+       WHERE list_contains(cr.symbols, q.ticker)
+         AND q.trade_date > CAST(cr.as_of - to_months(cr.months) AS DATE)
+         AND q.trade_date <= cr.as_of),
+ab AS (SELECT strftime(trade_date, '%Y-%m-%d') AS date, ticker,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS close,
+         CASE WHEN isnan(open) THEN NULL ELSE open END
+           * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+              / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END
+           * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+              / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END
+           * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+              / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS low,
+         CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS BIGINT) AS volume,
+         load_id, trade_date, started_at
+       FROM rb)"""
+
+RECURRING_QUOTE_LOADS_SQL = (f"WITH {RUN_BARS_SQL} "
+                             "SELECT date, ticker, close, open, high, low, volume, load_id FROM ab")
+
+LOAD_ROW_COUNT_SQL = f"""WITH {RUN_BARS_SQL}
+SELECT load_id, count(*) AS rows, CAST(count(DISTINCT ticker) AS INTEGER) AS symbols,
+  min(trade_date) AS first_date, max(trade_date) AS last_date FROM rb GROUP BY load_id"""
+
+LOAD_OUTCOME_SQL = f"""WITH {RUN_BARS_SQL},
+per AS (SELECT load_id, count(*) AS n, list(DISTINCT ticker) AS loaded FROM rb GROUP BY load_id),
+landed AS (SELECT DISTINCT load_id FROM quote_loads)
+SELECT cr.load_id,
+  CASE WHEN landed.load_id IS NULL THEN 'no_data'
+       WHEN coalesce(per.n, 0) = 0 THEN 'nothing_to_save' ELSE 'saved' END AS status,
+  CAST(coalesce(per.n, 0) AS BIGINT) AS rows,
+  CAST(len(cr.symbols) AS INTEGER) AS requested_count,
+  CAST(len(list_intersect(cr.symbols, coalesce(per.loaded, []))) AS INTEGER) AS loaded_count,
+  list_sort(list_filter(cr.symbols, lambda s: NOT list_contains(coalesce(per.loaded, []), s))) AS absent
+FROM cr LEFT JOIN per USING (load_id) LEFT JOIN landed USING (load_id)"""
+
+EMPTY_LOAD_GUARD_SQL = f"""WITH {RUN_BARS_SQL},
+per AS (SELECT load_id, count(*) AS n FROM rb GROUP BY load_id),
+landed AS (SELECT DISTINCT load_id FROM quote_loads)
+SELECT cr.load_id, CASE WHEN landed.load_id IS NULL THEN 'no_data' ELSE 'nothing_to_save' END AS reason
+FROM cr LEFT JOIN per USING (load_id) LEFT JOIN landed USING (load_id)
+WHERE coalesce(per.n, 0) = 0"""
+
+MERGE_LATEST_BARS_SQL = f"""WITH {RUN_BARS_SQL},
+d AS (SELECT DISTINCT date, ticker, close, open, high, low, volume, load_id, started_at FROM ab),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY started_at DESC, load_id DESC,
+        close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+        volume DESC NULLS LAST) AS rn FROM d)
+SELECT date, ticker, close, open, high, low, volume, load_id FROM r WHERE rn = 1"""
+
+QUOTE_INGEST_SQL = f"""WITH {RUN_BARS_SQL},
+pick AS (SELECT arg_max(load_id, (started_at, load_id)) AS load_id FROM fetch_runs
+         WHERE load_id IN (SELECT load_id FROM quote_loads))
+SELECT date, ticker, close, open, high, low, volume FROM ab WHERE load_id = (SELECT load_id FROM pick)"""
+
+QUOTE_HEAD_SQL = f"""WITH {RUN_BARS_SQL},
+pick AS (SELECT arg_max(load_id, (started_at, load_id)) AS load_id FROM fetch_runs
+         WHERE load_id IN (SELECT load_id FROM quote_loads)),
+o AS (SELECT ab.*, list_position(list_transform(cr.requested, lambda x: upper(trim(x))), ab.ticker) AS p
+      FROM ab JOIN cr USING (load_id)
+      WHERE ab.load_id = (SELECT load_id FROM pick))
+SELECT CAST(row_number() OVER (ORDER BY p, date, close NULLS FIRST, open NULLS FIRST,
+         high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST) AS INTEGER) AS pos,
+  date, ticker, close, open, high, low, volume
+FROM o ORDER BY p, date, close NULLS FIRST, open NULLS FIRST, high NULLS FIRST,
+  low NULLS FIRST, volume NULLS FIRST LIMIT 5"""
+
 
 def run_freshness(runs: DataFrame) -> DataFrame:
     """Per watchlist: runs, late runs, the worst delay in seconds, calendar

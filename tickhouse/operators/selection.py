@@ -76,6 +76,25 @@ SELECT load_id, symbol FROM s
 WHERE symbol IS NOT NULL AND symbol <> ''
   AND NOT EXISTS (SELECT 1 FROM quote_loads q WHERE q.load_id = s.load_id AND q.ticker = s.symbol)"""
 
+MONTHLY_ADJUSTED_BARS_SQL = """WITH c AS (
+  SELECT load_id, ticker, trade_date, fetched_at,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+    CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS BIGINT) AS volume
+  FROM quote_loads WHERE ticker IN ('IDXA', 'QTMX', 'ABSENT')
+    AND trade_date > DATE '2024-05-14' AND trade_date <= DATE '2024-06-14'),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+        ORDER BY fetched_at DESC, load_id DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+          low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
+          volume DESC NULLS LAST) AS rn FROM c) WHERE rn = 1)
+SELECT strftime(trade_date, '%Y-%m-%d') AS date, ticker, adj_close AS close,
+  open * (adj_close / nullif(close, 0)) AS open, high * (adj_close / nullif(close, 0)) AS high,
+  low * (adj_close / nullif(close, 0)) AS low, volume
+FROM n"""
+
 
 def clean_symbols(symbols: Sequence[str]) -> list[str]:
     """Trim and upper-case typed symbols; drop blanks; keep first appearances."""

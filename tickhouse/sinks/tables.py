@@ -57,7 +57,9 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     table is created from the batch."""
     batch = batch.drop(BUCKET_COLUMN)
     columns = batch.columns
-    newest = F.max_by(F.struct(*columns), F.struct(*order, "_src"))
+    # Ties in ``order`` go to the incoming row, then to the greater values, so
+    # the winner never depends on row order.
+    newest = F.max_by(F.struct(*columns), F.struct(*order, "_src", *columns))
     batch = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
     layout = columns + [BUCKET_COLUMN]
     if not spark.catalog.tableExists(table):

@@ -17,6 +17,23 @@ from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.sinks.tables import upsert_partitioned
 from tickhouse.sources.landed import clean_quotes
 
+STREAM_INGEST_SQL = """SELECT strftime(trade_date, '%Y-%m-%d') AS date, ticker,
+  CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS close,
+  CASE WHEN isnan(open) THEN NULL ELSE open END * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+    / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS open,
+  CASE WHEN isnan(high) THEN NULL ELSE high END * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+    / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS high,
+  CASE WHEN isnan(low) THEN NULL ELSE low END * (CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END
+    / nullif(CASE WHEN isnan(close) THEN NULL ELSE close END, 0)) AS low,
+  CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS BIGINT) AS volume, load_id
+FROM quote_loads"""
+
+STREAM_DEDUPE_SQL = "SELECT DISTINCT * FROM quote_loads"
+
+HOURLY_VOLUME_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS rows,
+  count(DISTINCT ticker) AS tickers, count(DISTINCT load_id) AS loads
+FROM quote_loads GROUP BY 1"""
+
 LATEST_KEYS = ["ticker", "trade_date"]
 LATEST_ORDER = ["fetched_at", "load_id"]
 
