@@ -49,6 +49,24 @@ h AS (SELECT ticker, trade_date, close,
       FROM st)
 SELECT ticker, trade_date, close, adj_close, adj_close / close AS factor FROM h"""
 
+ADJUSTMENT_AUDIT_SQL = f"""WITH {CLOSE_SERIES_SQL},
+f AS (SELECT ac.ticker, ac.ex_date,
+        CASE WHEN ac.kind = 'split' THEN 1 / ac.value
+             ELSE 1 - ac.value / (SELECT arg_max(close, trade_date) FROM s
+                                  WHERE s.ticker = ac.ticker AND s.trade_date < ac.ex_date) END AS k
+      FROM ac),
+b AS (SELECT q.load_id, q.ticker, q.trade_date, fr.as_of,
+        arg_max(q.adj_close / q.close, (q.fetched_at, q.close, q.adj_close)) AS stored
+      FROM quote_loads q JOIN fetch_runs fr USING (load_id)
+      WHERE q.close IS NOT NULL AND NOT isnan(q.close)
+        AND q.adj_close IS NOT NULL AND NOT isnan(q.adj_close)
+      GROUP BY q.load_id, q.ticker, q.trade_date, fr.as_of),
+e AS (SELECT b.load_id, b.ticker, b.trade_date, b.stored,
+        coalesce(product(f.k), 1) AS expected
+      FROM b LEFT JOIN f ON f.ticker = b.ticker AND f.ex_date > b.trade_date AND f.ex_date <= b.as_of
+      GROUP BY b.load_id, b.ticker, b.trade_date, b.stored)
+SELECT load_id, ticker, trade_date, stored, expected FROM e WHERE abs(stored / expected - 1) > 0.001"""
+
 
 def by_ticker():
     """Window over one ticker's series days, oldest first."""

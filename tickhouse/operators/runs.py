@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions.cleaning import clean_symbol_array
 from tickhouse.functions.dates import in_window, period_months
 from tickhouse.functions.prices import adjusted_bar_columns
+from tickhouse.operators.returns import CLOSE_SERIES_SQL
 
 # A run is due at 09:00 UTC on the day after its as_of; later than this many
 # seconds counts as late.
@@ -103,6 +104,19 @@ SELECT CAST(row_number() OVER (ORDER BY p, date, close NULLS FIRST, open NULLS F
 FROM o ORDER BY p, date, close NULLS FIRST, open NULLS FIRST, high NULLS FIRST,
   low NULLS FIRST, volume NULLS FIRST LIMIT 5"""
 
+WATCHLIST_INDEX_SQL = """WITH {series},
+rng AS (SELECT watchlist, min(as_of) AS lo, max(as_of) AS hi FROM fetch_runs GROUP BY watchlist),
+mem AS (SELECT DISTINCT watchlist, upper(trim(x)) AS ticker FROM fetch_runs, unnest(requested) AS u(x)),
+d AS (SELECT mem.watchlist, r.trade_date, count(*) AS members, avg(r.ret) AS mean_ret
+      FROM mem JOIN rng USING (watchlist)
+      JOIN r ON r.ticker = mem.ticker AND r.trade_date BETWEEN rng.lo AND rng.hi
+      WHERE r.ret IS NOT NULL AND mem.ticker IS NOT NULL AND mem.ticker <> ''
+      GROUP BY mem.watchlist, r.trade_date)
+SELECT watchlist, trade_date, CAST(members AS INTEGER) AS members, mean_ret,
+  product(1 + mean_ret) OVER (PARTITION BY watchlist ORDER BY trade_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+FROM d""".format(series=CLOSE_SERIES_SQL)
+
 
 def run_freshness(runs: DataFrame) -> DataFrame:
     """Per watchlist: runs, late runs, the worst delay in seconds, calendar

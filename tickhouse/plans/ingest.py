@@ -22,6 +22,25 @@ from tickhouse.operators.reshape import classify_symbols, wide_to_long
 from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, planned_runs, run_bars
 from tickhouse.sinks.datasets import append_partitioned, read_partitioned
 
+# Long adjusted bars of the newest wide frame, in plain SQL (DuckDB dialect),
+# for the fixed six-symbol watchlist whose 048120 group lacks volume.
+WIDE_QUOTE_INGEST_SQL = "WITH f AS (SELECT * FROM wide_quotes WHERE fetch_id = " \
+    "(SELECT arg_max(fetch_id, (fetched_at, fetch_id)) FROM wide_quotes)) " + " UNION ALL ".join(
+        f"""SELECT strftime(date, '%Y-%m-%d') AS date, '{s}' AS ticker,
+  CASE WHEN isnan(sym_{k}_adj_close) THEN NULL ELSE sym_{k}_adj_close END AS close,
+  CASE WHEN isnan(sym_{k}_open) THEN NULL ELSE sym_{k}_open END
+    * (CASE WHEN isnan(sym_{k}_adj_close) THEN NULL ELSE sym_{k}_adj_close END
+       / nullif(CASE WHEN isnan(sym_{k}_close) THEN NULL ELSE sym_{k}_close END, 0)) AS open,
+  CASE WHEN isnan(sym_{k}_high) THEN NULL ELSE sym_{k}_high END
+    * (CASE WHEN isnan(sym_{k}_adj_close) THEN NULL ELSE sym_{k}_adj_close END
+       / nullif(CASE WHEN isnan(sym_{k}_close) THEN NULL ELSE sym_{k}_close END, 0)) AS high,
+  CASE WHEN isnan(sym_{k}_low) THEN NULL ELSE sym_{k}_low END
+    * (CASE WHEN isnan(sym_{k}_adj_close) THEN NULL ELSE sym_{k}_adj_close END
+       / nullif(CASE WHEN isnan(sym_{k}_close) THEN NULL ELSE sym_{k}_close END, 0)) AS low,
+  CAST(CASE WHEN isnan(sym_{k}_volume) THEN NULL ELSE sym_{k}_volume END AS BIGINT) AS volume
+FROM f""" for s, k in [("IDXA", "idxa"), ("QTMX", "qtmx"), ("BRV.B", "brv_b"),
+                       ("NOVA-W", "nova_w"), ("KEL", "kel")])
+
 
 @dataclass
 class IngestReport:
