@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.operators import (copies, correlation, coverage, indicators, reshape, returns,
                                  runs as run_ops, selection, sketches, staff)
-from tickhouse.plans import curated, ingest, warehouse
+from tickhouse.plans import curated, ingest, quality, warehouse
 from tickhouse.session import fresh_path
 from tickhouse.sinks.datasets import read_partitioned
 from tickhouse.sources.landed import read_table
@@ -241,12 +241,9 @@ def quote_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ohlc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of rows breaking bar rules; passing rows go on to loading."""
-    violations, passing = coverage.split_valid_bars(_quotes(spark, data_dir))
-    root = fresh_path(spark, "ohlc")
-    violations.write.parquet(root + "/quarantine")
-    passing.write.parquet(root + "/passing")
-    return spark.read.schema("load_id bigint, ticker string, trade_date date, rule string") \
-        .parquet(root + "/quarantine")
+    path = fresh_path(spark, "ohlc")
+    quality.quarantine_bars(_quotes(spark, data_dir), path)
+    return quality.quarantined(spark, path)
 
 
 # Curated and registered tables -------------------------------------------------------------

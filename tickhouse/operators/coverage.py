@@ -103,6 +103,22 @@ def forward_fill_closes(quotes: DataFrame) -> DataFrame:
                        F.col("close").isNull().alias("filled"))
 
 
+OHLC_VALIDATION_SQL = """WITH c AS (
+  SELECT load_id, ticker, trade_date,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS o,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS h,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS l,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS c,
+    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS a,
+    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS v
+  FROM quote_loads)
+SELECT load_id, ticker, trade_date, 'high_below_low' AS rule FROM c WHERE h < l
+UNION ALL SELECT load_id, ticker, trade_date, 'open_out_of_range' FROM c WHERE o < l OR o > h
+UNION ALL SELECT load_id, ticker, trade_date, 'close_out_of_range' FROM c WHERE c < l OR c > h
+UNION ALL SELECT load_id, ticker, trade_date, 'non_positive_price' FROM c
+  WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0 OR a <= 0
+UNION ALL SELECT load_id, ticker, trade_date, 'negative_volume' FROM c WHERE v < 0"""
+
 # Names of the bar rules, in the order they are checked.
 OHLC_RULES = ["high_below_low", "open_out_of_range", "close_out_of_range",
               "non_positive_price", "negative_volume"]

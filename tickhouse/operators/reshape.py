@@ -174,13 +174,18 @@ def long_to_wide(bars: DataFrame, symbols: Sequence[str], fields: Sequence[str]
 
 
 def union_by_name(batches: Sequence[DataFrame]) -> DataFrame:
-    """Stack batches by column name, keeping duplicates."""
+    """Stack batches by column name, keeping duplicates.
+
+    Batches are combined pairwise in a balanced tree, so analysing the plan
+    of many batches stays cheap (a left-deep chain re-analyses the growing
+    plan at every step)."""
     if not batches:
         raise ValueError("no batches to stack")
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
+    level = list(batches)
+    while len(level) > 1:
+        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+                 for i in range(0, len(level), 2)]
+    return level[0]
 
 
 def quote_source(quotes: DataFrame) -> DataFrame:
