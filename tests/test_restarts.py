@@ -63,8 +63,9 @@ def test_merge_is_idempotent_and_batch_independent(spark, tiny_dir):
     curated.merge_runs(spark, all_at_once, q, r, buckets=4)
     ordered = [row.load_id for row in r.orderBy("started_at", "load_id").collect()]
     half = len(ordered) // 2
-    for ids in (ordered[:half], ordered[half:]):
-        curated.merge_runs(spark, one_by_one, q, r.where(F.col("load_id").isin(ids)), buckets=4)
+    # The second merge asks for another bucket count; the table keeps its own.
+    for buckets, ids in ((4, ordered[:half]), (8, ordered[half:])):
+        curated.merge_runs(spark, one_by_one, q, r.where(F.col("load_id").isin(ids)), buckets=buckets)
     a = curated.curated_bars(spark, all_at_once)
     assert _multiset(a) == _multiset(curated.curated_bars(spark, one_by_one))
     # Merging an early run again changes nothing.

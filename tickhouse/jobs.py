@@ -219,7 +219,7 @@ def quote_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run replayed with restart-safe, exactly-once commits."""
     path = fresh_path(spark, "daily-prices-resumable")
     ingest.replay_runs_exactly_once(_quotes(spark, data_dir), _runs(spark, data_dir), path,
-                                    path + "-work", files=16, files_per_commit=8)
+                                    path + "-work")
     return ingest.read_replayed(spark, path)
 
 

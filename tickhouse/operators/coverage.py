@@ -146,9 +146,3 @@ def ohlc_violations(quotes: DataFrame) -> DataFrame:
     rule; repeated stored rows give repeated output rows."""
     return quotes.select("load_id", "ticker", "trade_date",
                          F.explode(broken_rules(quotes)).alias("rule"))
-
-
-def split_valid_bars(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(violations, passing rows): the quarantine listing and the landed rows
-    that break no rule, ready for loading."""
-    return ohlc_violations(quotes), quotes.where(F.size(broken_rules(quotes)) == 0)

@@ -16,7 +16,7 @@ CURATED_ORDER = ["started_at", "load_id"]
 
 
 def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFrame,
-               buckets: int = 64) -> None:
+               buckets: int | None = None) -> None:
     """Upsert the given runs' adjusted bars into the curated ``table``.
 
     For each (ticker, date) the values of the latest run in (started_at,

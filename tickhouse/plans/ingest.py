@@ -141,13 +141,17 @@ def stage_run_bars(quotes: DataFrame, runs: DataFrame, staging: str, files: int)
 
 
 def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str,
-                        files: int = 64, files_per_commit: int = 4,
+                        files: int | None = None, files_per_commit: int | None = None,
                         trigger: dict | None = None) -> StreamingQuery:
     """Start moving staged run files into the dataset at ``path``.
 
     The checkpoint under ``work`` records which files were committed, and the
     file sink's metadata log makes each commit visible to readers at once."""
     spark = quotes.sparkSession
+    # Defaults follow the session's parallelism: as many staged files as
+    # shuffle partitions, committed in about eight steps.
+    files = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files_per_commit = files_per_commit or max(1, files // 8)
     staging = work + "/staging"
     stage_run_bars(quotes, runs, staging, files)
     stream = (spark.readStream.schema(schemas.DAILY_PRICES_WITH_LOAD)
@@ -159,7 +163,7 @@ def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str
 
 
 def replay_runs_exactly_once(quotes: DataFrame, runs: DataFrame, path: str, work: str,
-                             files: int = 64, files_per_commit: int = 4) -> None:
+                             files: int | None = None, files_per_commit: int | None = None) -> None:
     """Replay every run into ``path`` so that stops and restarts at any point
     neither lose nor repeat a run, and no run is ever partly visible.
 

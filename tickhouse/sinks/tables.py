@@ -36,6 +36,14 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 BUCKET_COLUMN = "_bucket"
+BUCKETS_PROPERTY = "tickhouse.buckets"
+
+
+def _stored_buckets(spark: SparkSession, table: str) -> int:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if BUCKETS_PROPERTY not in props:
+        raise ValueError(f"{table} was not created as a keyed table")
+    return int(props[BUCKETS_PROPERTY])
 
 
 def bucket_of(column: str, buckets: int) -> F.Column:
@@ -44,8 +52,15 @@ def bucket_of(column: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Hash buckets of a keyed table: the session's shuffle parallelism, so
+    the layout grows with the cluster it is written for."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-                       order: Sequence[str], bucket_key: str = "ticker", buckets: int = 64) -> None:
+                       order: Sequence[str], bucket_key: str = "ticker",
+                       buckets: int | None = None) -> None:
     """Insert or update rows of a managed keyed table.
 
     For every key the row with the greatest ``order`` wins; on a tie the
@@ -56,17 +71,23 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     from a plan that reads it) and then replace those partitions. A missing
     table is created from the batch."""
     batch = batch.drop(BUCKET_COLUMN)
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        # A key must always land in the same bucket: the table's own count wins.
+        buckets = _stored_buckets(spark, table)
+    buckets = buckets or default_buckets(spark)
     columns = batch.columns
     # Ties in ``order`` go to the incoming row, then to the greater values, so
     # the winner never depends on row order.
     newest = F.max_by(F.struct(*columns), F.struct(*order, "_src", *columns))
     batch = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
     layout = columns + [BUCKET_COLUMN]
-    if not spark.catalog.tableExists(table):
+    if not exists:
         first = (batch.withColumn("_src", F.lit(1)).groupBy(*keys).agg(newest.alias("_r"))
                  .select("_r.*").withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
-        (first.select(*layout).repartition(BUCKET_COLUMN).write.format("parquet")
+        (first.select(*layout).hint("rebalance", BUCKET_COLUMN).write.format("parquet")
          .partitionBy(BUCKET_COLUMN).saveAsTable(table))
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
         return
     current = spark.table(table)
     touched = batch.select(BUCKET_COLUMN).distinct()
@@ -76,7 +97,7 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     merged = (both.groupBy(*keys).agg(newest.alias("_r")).select("_r.*")
               .withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
     staging = fresh_path(spark, "upsert-staging")
-    merged.select(*layout).repartition(BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(staging)
+    merged.select(*layout).hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(staging)
     staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
     (staged.write.option("partitionOverwriteMode", "dynamic")
      .insertInto(table, overwrite=True))

@@ -78,7 +78,7 @@ def start_stream_dedupe(stream: DataFrame, path: str, checkpoint: str,
 
 
 def start_latest_bars(stream: DataFrame, table: str, checkpoint: str,
-                      trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep ``table`` holding the newest copy of every bar as rows stream in.
 
     A stateful aggregation keeps, per (ticker, trade_date), the copy with the
