@@ -194,6 +194,7 @@ def adjustment_audit(quotes: DataFrame, runs: DataFrame, actions: DataFrame,
     product of action factors up to day x, it equals F(as_of) / F(trade_date);
     F is evaluated per (ticker, day) once and joined back, so the landed rows
     are never joined to actions by ticker alone."""
+    from tickhouse.session import materialize
     from tickhouse.sources.landed import clean_quotes
     series = close_series(quotes)
     acts = clean_actions(actions)
@@ -202,22 +203,28 @@ def adjustment_audit(quotes: DataFrame, runs: DataFrame, actions: DataFrame,
         .otherwise(1 - F.try_divide(F.col("value"), F.col("_prev_close")))
     act_factors = located.select("ticker", F.col("ex_date").alias("_d"), F.lit(0).alias("_k"),
                                  factor.alias("_f"))
+    as_of = runs.select("load_id", "as_of")
     bars = (clean_quotes(quotes)
             .where(F.col("close").isNotNull() & F.col("adj_close").isNotNull())
             .groupBy("load_id", "ticker", "trade_date")
             .agg(F.max_by(F.struct("close", "adj_close"), F.struct("fetched_at", "close", "adj_close"))
                  .alias("_b"))
-            .join(runs.select("load_id", "as_of"), "load_id")
+            .join(as_of, "load_id")
             .select("load_id", "ticker", "trade_date", "as_of",
                     F.try_divide(F.col("_b.adj_close"), F.col("_b.close")).alias("stored")))
-    points = (bars.select("ticker", F.col("trade_date").alias("_d"))
-              .unionByName(bars.select("ticker", F.col("as_of").alias("_d"))).distinct()
+    # Days at which F is needed, from two cheap column-pruned distincts.
+    trade_days = quotes.select("ticker", F.col("trade_date").alias("_d")).distinct()
+    as_of_days = (quotes.select("ticker", "load_id").distinct().join(as_of, "load_id")
+                  .select("ticker", F.col("as_of").alias("_d")))
+    points = (trade_days.unionByName(as_of_days).distinct()
               .select("ticker", "_d", F.lit(1).alias("_k"), F.lit(None).cast("double").alias("_f")))
     running = (Window.partitionBy("ticker").orderBy("_d", "_k")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = (points.unionByName(act_factors)
            .select("ticker", "_d", "_k", F.coalesce(F.product("_f").over(running), F.lit(1.0)).alias("_F"))
            .where(F.col("_k") == 1).select("ticker", "_d", "_F"))
+    # One row per ticker and day, looked up twice: written once.
+    cum = materialize(cum, "adjustment-factors")
     at_day = cum.select("ticker", F.col("_d").alias("trade_date"), F.col("_F").alias("_f_day"))
     at_asof = cum.select("ticker", F.col("_d").alias("as_of"), F.col("_F").alias("_f_asof"))
     audited = (bars.join(at_day, ["ticker", "trade_date"]).join(at_asof, ["ticker", "as_of"])
