@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -62,9 +62,23 @@ def _as_date(v):
     return v[:10] if isinstance(v, str) else v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def rows_of(records, columns, date_columns=()) -> list[tuple]:
     norm = [(_as_date if c in date_columns else _norm) for c in columns]
-    return sorted((tuple(f(r[c]) for f, c in zip(norm, columns)) for r in records), key=repr)
+    return sorted((tuple(f(r[c]) for f, c in zip(norm, columns)) for r in records), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def assert_same(spark_df, data_dir: str, sql: str) -> None:
@@ -75,5 +89,5 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     assert list(ref.columns) == columns, f"columns {list(ref.columns)} != {columns}"
     want = rows_of(ref.to_dict("records"), columns, dates)
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} expected"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

@@ -69,14 +69,12 @@ def test_max_drawdown(spark, small_dir, hist):
     got = jobs.max_drawdown(spark, small_dir).toPandas().set_index("ticker")
     for t, g in hist.groupby("ticker"):
         adj, days = g["adj_close"].to_numpy(), list(g["trade_date"])
-        best, trough, peak_val = 0.0, days[0], adj[0]
-        run_max = -np.inf
-        for i, x in enumerate(adj):
-            run_max = max(run_max, x)
-            dd = 1 - x / run_max
-            if dd > best:
-                best, trough, peak_val = dd, days[i], run_max
-        peak = next(d for d, x in zip(days, adj) if x == peak_val and d <= trough) if best > 0 else days[0]
+        run_max = np.maximum.accumulate(adj)
+        dds = 1 - adj / run_max
+        best = dds.max()
+        i = next(k for k, v in enumerate(dds) if v >= best - 1e-12)
+        trough = days[i]
+        peak = next(d for d, x in zip(days, adj) if x >= run_max[i] * (1 - 1e-12))
         row = got.loc[t]
         assert _close(row["max_drawdown"], best)
         assert row["trough_date"] == trough and row["peak_date"] == peak

@@ -123,22 +123,38 @@ def returns_frame(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     For series day t with previous day p: s = product of split ratios and
     d = sum of cash dividends with ex_date in (p, t];
     ret = close_t * s / (close_p - d) - 1, null when the denominator is not
-    positive; the first day has no return."""
+    positive; the first day has no return.
+
+    Series days and actions are sorted together once per ticker (an action
+    ahead of a series day on the same date). Running products of split
+    ratios and running sums of dividends at each series day, differenced
+    against the previous series day, give s and d without joining actions
+    back to intervals."""
     series = close_series(quotes)
     acts = clean_actions(actions)
-    located = locate_in_series(series, acts, "ex_date")
-    per_day = located.where(F.col("_next_day").isNotNull()).groupBy(
-        "ticker", F.col("_next_day").alias("trade_date")).agg(
-        F.product(F.when(F.col("kind") == "split", F.col("value"))).alias("split_ratio"),
-        F.sum(F.when(F.col("kind") == "dividend", F.col("value"))).alias("dividends"))
-    joined = series.join(per_day, ["ticker", "trade_date"], "left")
-    prev_close = F.lag("close").over(by_ticker())
-    s = F.coalesce(F.col("split_ratio"), F.lit(1.0))
-    d = F.coalesce(F.col("dividends"), F.lit(0.0))
+    bar = ["close", "open", "high", "low", "volume"]
+    days = series.select("ticker", F.col("trade_date").alias("_d"), F.lit(1).alias("_k"), *bar,
+                         F.lit(None).cast("double").alias("_split"),
+                         F.lit(None).cast("double").alias("_div"))
+    events = acts.select("ticker", F.col("ex_date").alias("_d"), F.lit(0).alias("_k"),
+                         *[F.lit(None).cast(series.schema[c].dataType).alias(c) for c in bar],
+                         F.when(F.col("kind") == "split", F.col("value")).alias("_split"),
+                         F.when(F.col("kind") == "dividend", F.col("value")).alias("_div"))
+    upto = (Window.partitionBy("ticker").orderBy("_d", "_k")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = days.unionByName(events).select(
+        "ticker", "_d", "_k", *bar,
+        F.coalesce(F.product("_split").over(upto), F.lit(1.0)).alias("_splits"),
+        F.coalesce(F.sum("_div").over(upto), F.lit(0.0)).alias("_divs"))
+    on_days = running.where(F.col("_k") == 1).withColumnRenamed("_d", "trade_date")
+    w = by_ticker()
+    prev_close = F.lag("close").over(w)
+    s = F.try_divide(F.col("_splits"), F.lag("_splits").over(w))
+    d = F.col("_divs") - F.lag("_divs").over(w)
     den = prev_close - d
     ret = F.when(den > 0, F.col("close") * s / den - 1)
-    return joined.select("ticker", "trade_date", "close", ret.alias("ret"),
-                         prev_close.alias("prev_close"), "open", "high", "low", "volume")
+    return on_days.select("ticker", "trade_date", "close", ret.alias("ret"),
+                          prev_close.alias("prev_close"), "open", "high", "low", "volume")
 
 
 def daily_returns(quotes: DataFrame, actions: DataFrame) -> DataFrame:
