@@ -131,6 +131,7 @@ def bar_lineage(quotes: DataFrame, runs: DataFrame) -> DataFrame:
 
 def hot_symbol_load_share(quotes: DataFrame) -> DataFrame:
     """Stored rows per ticker, their share of all rows, and distinct runs."""
+    # A row count reads no column data, only the files' row counts.
     total = quotes.select(F.count(F.lit(1))).scalar()
     per_ticker = quotes.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("load_id").alias("runs"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.cleaning import nan_to_null
-from tickhouse.operators.copies import close_series
+from tickhouse.session import materialize
 
 # Present bars against the calendar in plain SQL (DuckDB dialect).
 _PRESENT_SQL = """
@@ -44,58 +44,64 @@ SELECT grid.ticker, grid.trade_date,
 FROM grid LEFT JOIN s ON s.ticker = grid.ticker AND s.trade_date = grid.trade_date"""
 
 
-def trading_calendar(quotes: DataFrame) -> DataFrame:
-    """Distinct trading days present in the landed bars."""
-    return quotes.select("trade_date").distinct()
+def bar_presence(quotes: DataFrame) -> DataFrame:
+    """One row per stored (ticker, trade_date) with the newest present close
+    (null when every copy's close is missing).
 
+    Coverage needs the calendar, the present bars and the stored keys; all
+    three come from this one aggregation, written once to the shared folder,
+    so the landed rows are scanned a single time."""
+    close = nan_to_null("close")
+    newest = F.max(F.when(close.isNotNull(), F.struct("fetched_at", "load_id", close.alias("close"))))
+    keys = quotes.groupBy("ticker", "trade_date").agg(newest.alias("_w"))
+    return materialize(keys.select("ticker", "trade_date", F.col("_w.close").alias("close")),
+                       "bar-presence")
 
-def _ranges(series: DataFrame) -> DataFrame:
-    return series.groupBy("ticker").agg(F.min("trade_date").alias("first_bar"),
-                                        F.max("trade_date").alias("last_bar"),
-                                        F.count(F.lit(1)).alias("bars"))
 
+def _ranges(presence: DataFrame) -> DataFrame:
+    return presence.where(F.col("close").isNotNull()).groupBy("ticker").agg(
+        F.min("trade_date").alias("first_bar"), F.max("trade_date").alias("last_bar"),
+        F.count(F.lit(1)).alias("bars"))
 
-def coverage_grid(quotes: DataFrame, series: DataFrame | None = None) -> DataFrame:
-    """One row per ticker and calendar day from its first to last present bar."""
-    series = close_series(quotes) if series is None else series
-    days = _ranges(series).select(
+
+def coverage_grid(presence: DataFrame) -> DataFrame:
+    """One row per ticker and calendar day from its first to last present
+    bar, with the day's present close (null on a gap) and whether any copy
+    was stored for it. The calendar is the distinct landed trading days."""
+    calendar = presence.select("trade_date").distinct()
+    days = _ranges(presence).select(
         "ticker", F.explode(F.sequence("first_bar", "last_bar")).alias("trade_date"))
-    return days.join(trading_calendar(quotes), "trade_date")
+    grid = days.join(calendar, "trade_date")
+    return (grid.join(presence.withColumn("_stored", F.lit(True)), ["ticker", "trade_date"], "left")
+            .select("ticker", "trade_date", "close",
+                    F.coalesce("_stored", F.lit(False)).alias("stored")))
 
 
 def symbol_coverage(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listed symbol: first and last present bar, bars present and
     calendar days missing in between."""
-    series = close_series(quotes)
-    ranges = _ranges(series)
-    grid_days = coverage_grid(quotes, series).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("grid_days"))
-    stats = ranges.join(grid_days, "ticker", "left")
-    out = listings.select("ticker").join(stats, "ticker", "left")
-    return out.select(
-        "ticker", "first_bar", "last_bar",
-        F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
-        F.coalesce(F.col("grid_days") - F.col("bars"), F.lit(0)).cast("bigint").alias("missing"))
+    presence = bar_presence(quotes)
+    per = coverage_grid(presence).groupBy("ticker").agg(
+        F.min("trade_date").alias("first_bar"), F.max("trade_date").alias("last_bar"),
+        F.count("close").alias("bars"),
+        F.count(F.when(F.col("close").isNull(), 1)).alias("missing"))
+    out = listings.select("ticker").join(per, "ticker", "left")
+    return out.select("ticker", "first_bar", "last_bar",
+                      F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
+                      F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"))
 
 
 def missing_bars(quotes: DataFrame) -> DataFrame:
     """Calendar days inside a ticker's covered range without a present bar;
     ``stored`` tells whether a copy with a missing close was landed."""
-    series = close_series(quotes)
-    gaps = coverage_grid(quotes, series).join(series.select("ticker", "trade_date"),
-                                              ["ticker", "trade_date"], "left_anti")
-    stored_keys = (quotes.select("ticker", "trade_date").distinct()
-                   .withColumn("stored", F.lit(True)))
-    out = gaps.join(stored_keys, ["ticker", "trade_date"], "left")
-    return out.select("ticker", "trade_date", F.coalesce("stored", F.lit(False)).alias("stored"))
+    grid = coverage_grid(bar_presence(quotes))
+    return grid.where(F.col("close").isNull()).select("ticker", "trade_date", "stored")
 
 
 def forward_fill_closes(quotes: DataFrame) -> DataFrame:
     """Every calendar day in each ticker's range with a close: the day's own
     series close, else the latest earlier one (``filled`` = carried)."""
-    series = close_series(quotes)
-    grid = coverage_grid(quotes, series).join(series.select("ticker", "trade_date", "close"),
-                                              ["ticker", "trade_date"], "left")
+    grid = coverage_grid(bar_presence(quotes))
     running = (Window.partitionBy("ticker").orderBy("trade_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return grid.select("ticker", "trade_date",
@@ -103,22 +109,6 @@ def forward_fill_closes(quotes: DataFrame) -> DataFrame:
                        F.col("close").isNull().alias("filled"))
 
 
-OHLC_VALIDATION_SQL = """WITH c AS (
-  SELECT load_id, ticker, trade_date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS o,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS h,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS l,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS c,
-    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS a,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS v
-  FROM quote_loads)
-SELECT load_id, ticker, trade_date, 'high_below_low' AS rule FROM c WHERE h < l
-UNION ALL SELECT load_id, ticker, trade_date, 'open_out_of_range' FROM c WHERE o < l OR o > h
-UNION ALL SELECT load_id, ticker, trade_date, 'close_out_of_range' FROM c WHERE c < l OR c > h
-UNION ALL SELECT load_id, ticker, trade_date, 'non_positive_price' FROM c
-  WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0 OR a <= 0
-UNION ALL SELECT load_id, ticker, trade_date, 'negative_volume' FROM c WHERE v < 0"""
-
 # Names of the bar rules, in the order they are checked.
 OHLC_RULES = ["high_below_low", "open_out_of_range", "close_out_of_range",
               "non_positive_price", "negative_volume"]
