@@ -149,9 +149,10 @@ def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str
     file sink's metadata log makes each commit visible to readers at once."""
     spark = quotes.sparkSession
     # Defaults follow the session's parallelism: as many staged files as
-    # shuffle partitions, committed in about eight steps.
+    # shuffle partitions, committed in four steps (a stop loses at most the
+    # commit in flight; each commit has a fixed cost).
     files = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files_per_commit = files_per_commit or max(1, files // 8)
+    files_per_commit = files_per_commit or max(1, -(-files // 4))
     staging = work + "/staging"
     stage_run_bars(quotes, runs, staging, files)
     stream = (spark.readStream.schema(schemas.DAILY_PRICES_WITH_LOAD)
