@@ -108,12 +108,16 @@ def restated_bars(quotes: DataFrame) -> DataFrame:
     compared and a missing volume is ignored."""
     clean = clean_quotes(quotes).where(F.col("close").isNotNull())
     order = F.struct("fetched_at", "load_id")
-    per_key = clean.groupBy(*KEY).agg(
+    # Copies are folded per (bar, close, volume) first, so the distinct
+    # counts below see one row per version instead of one per stored copy.
+    versions = clean.groupBy(*KEY, "close", "volume").agg(
+        F.min(order).alias("_first"), F.max(order).alias("_last"))
+    per_key = versions.groupBy(*KEY).agg(
         F.countDistinct("close").alias("versions"),
         F.countDistinct("volume").alias("volumes"),
         F.min("close").alias("min_close"), F.max("close").alias("max_close"),
-        F.min_by("load_id", order).alias("first_load"),
-        F.max_by("load_id", order).alias("last_load"))
+        F.min("_first").load_id.alias("first_load"),
+        F.max("_last").load_id.alias("last_load"))
     return (per_key.where((F.col("versions") > 1) | (F.col("volumes") > 1))
             .select(*KEY, "versions", "min_close", "max_close", "first_load", "last_load"))
 
