@@ -151,3 +151,17 @@ def test_actions_cleaned(spark):
                         ("A", D(2024, 3, 2), "merger", 1.0, ts(D(2024, 1, 1)))])
     assert sorted((r.kind, r.value) for r in clean_actions(a).collect()) == [("dividend", 0.5),
                                                                               ("split", 2.0)]
+
+
+def test_listing_window_violations(spark):
+    from tickhouse.operators.coverage import listing_window_violations
+    from tickhouse import schemas
+    # Symbols and dates are made up for the test.
+    listings = spark.createDataFrame(
+        [("A", "Alpha", "EXA", "USD", None, D(2020, 1, 2), D(2024, 1, 10)),
+         ("B", None, "EXB", "EUR", "Tech", D(2020, 1, 2), None)], schemas.LISTINGS)
+    q = quotes(spark, [bar(1, "A", D(2019, 12, 31), 5.0), bar(1, "A", D(2024, 1, 9), 5.0),
+                       bar(1, "A", D(2024, 1, 10), 5.0), bar(1, "B", D(2024, 6, 1), 5.0),
+                       bar(1, "ZZ", D(2010, 1, 1), 5.0)])
+    got = sorted((r.ticker, r.trade_date, r.issue) for r in listing_window_violations(q, listings).collect())
+    assert got == [("A", D(2019, 12, 31), "before_listing"), ("A", D(2024, 1, 10), "after_delisting")]

@@ -374,6 +374,17 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.period_bars(_quotes(spark, data_dir), _actions(spark, data_dir), "month")
 
 
+def weekly_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Monday to Sunday) adjusted bars per ticker."""
+    return indicators.period_bars(_quotes(spark, data_dir), _actions(spark, data_dir), "week")
+
+
+def listing_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows dated before their symbol's listing or after its delisting."""
+    return coverage.listing_window_violations(_quotes(spark, data_dir),
+                                              read_table(spark, data_dir, "listings"))
+
+
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar coverage of every listed symbol."""
     return coverage.symbol_coverage(_quotes(spark, data_dir), read_table(spark, data_dir, "listings"))

@@ -125,6 +125,25 @@ UNION ALL SELECT load_id, ticker, trade_date, 'non_positive_price' FROM c
   WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0 OR a <= 0
 UNION ALL SELECT load_id, ticker, trade_date, 'negative_volume' FROM c WHERE v < 0"""
 
+LISTING_WINDOW_VIOLATIONS_SQL = """SELECT q.load_id, q.ticker, q.trade_date,
+  CASE WHEN q.trade_date < l.listed_on THEN 'before_listing' ELSE 'after_delisting' END AS issue
+FROM quote_loads q JOIN listings l ON l.ticker = q.ticker
+WHERE q.trade_date < l.listed_on OR (l.delisted_on IS NOT NULL AND q.trade_date >= l.delisted_on)"""
+
+
+def listing_window_violations(quotes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Landed rows dated outside their symbol's listing: before its first
+    trading day or on/after its delisting. Symbols absent from the master are
+    not judged here (see symbol coverage)."""
+    master = listings.select("ticker", "listed_on", "delisted_on")
+    joined = quotes.select("load_id", "ticker", "trade_date").join(master, "ticker")
+    before = F.col("trade_date") < F.col("listed_on")
+    after = F.col("delisted_on").isNotNull() & (F.col("trade_date") >= F.col("delisted_on"))
+    return joined.where(before | after).select(
+        "load_id", "ticker", "trade_date",
+        F.when(before, F.lit("before_listing")).otherwise(F.lit("after_delisting")).alias("issue"))
+
+
 # Names of the bar rules, in the order they are checked.
 OHLC_RULES = ["high_below_low", "open_out_of_range", "close_out_of_range",
               "non_positive_price", "negative_volume"]
