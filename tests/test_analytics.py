@@ -15,10 +15,17 @@ from tickhouse import jobs
 from tickhouse.operators import correlation, sketches
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def data_dir(request):
+    """Each check runs on the regular tables and on the odd ones (nulls,
+    repeated rows and repeated keys)."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def hist(spark, small_dir):
-    h = jobs.readjusted_history(spark, small_dir).toPandas()
-    r = jobs.daily_returns(spark, small_dir).toPandas()
+def hist(spark, data_dir):
+    h = jobs.readjusted_history(spark, data_dir).toPandas()
+    r = jobs.daily_returns(spark, data_dir).toPandas()
     out = h.merge(r[["ticker", "trade_date", "ret"]], on=["ticker", "trade_date"])
     return out.sort_values(["ticker", "trade_date"]).reset_index(drop=True)
 
@@ -41,8 +48,8 @@ def test_readjusted_ratios_reproduce_returns(hist):
         assert _close(adj[-1], g["close"].to_numpy()[-1])
 
 
-def test_ema_follows_recursion(spark, small_dir, hist):
-    got = jobs.ema_20(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])["ema20"]
+def test_ema_follows_recursion(spark, data_dir, hist):
+    got = jobs.ema_20(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])["ema20"]
     alpha = 2 / 21
     for t, g in hist.groupby("ticker"):
         ema = None
@@ -51,9 +58,9 @@ def test_ema_follows_recursion(spark, small_dir, hist):
             assert _close(got[(t, d)], ema)
 
 
-def test_sma_and_volatility(spark, small_dir, hist):
-    sma = jobs.moving_average_20(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])
-    vol = jobs.rolling_volatility_20(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])
+def test_sma_and_volatility(spark, data_dir, hist):
+    sma = jobs.moving_average_20(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])
+    vol = jobs.rolling_volatility_20(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])
     for t, g in hist.groupby("ticker"):
         adj, ret, days = g["adj_close"].to_numpy(), g["ret"].to_numpy(), list(g["trade_date"])
         for i, d in enumerate(days):
@@ -65,8 +72,8 @@ def test_sma_and_volatility(spark, small_dir, hist):
             assert _close(vol.loc[(t, d), "vol20"], want_v, 1e-7)
 
 
-def test_max_drawdown(spark, small_dir, hist):
-    got = jobs.max_drawdown(spark, small_dir).toPandas().set_index("ticker")
+def test_max_drawdown(spark, data_dir, hist):
+    got = jobs.max_drawdown(spark, data_dir).toPandas().set_index("ticker")
     for t, g in hist.groupby("ticker"):
         adj, days = g["adj_close"].to_numpy(), list(g["trade_date"])
         run_max = np.maximum.accumulate(adj)
@@ -80,8 +87,8 @@ def test_max_drawdown(spark, small_dir, hist):
         assert row["trough_date"] == trough and row["peak_date"] == peak
 
 
-def test_crossover_backtest(spark, small_dir, hist):
-    got = jobs.ma_crossover_backtest(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])
+def test_crossover_backtest(spark, data_dir, hist):
+    got = jobs.ma_crossover_backtest(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])
     for t, g in hist.groupby("ticker"):
         adj, ret, days = g["adj_close"].to_numpy(), g["ret"].to_numpy(), list(g["trade_date"])
         equity, prev_pos = 1.0, None
@@ -97,7 +104,7 @@ def test_crossover_backtest(spark, small_dir, hist):
             prev_pos = pos
 
 
-def test_correlation_matches_pairwise_brute_force(spark, small_dir, hist):
+def test_correlation_matches_pairwise_brute_force(spark, data_dir, hist):
     rets = hist.dropna(subset=["ret"])
     wide = rets.pivot(index="trade_date", columns="ticker", values="ret")
     want = {}
@@ -109,15 +116,15 @@ def test_correlation_matches_pairwise_brute_force(spark, small_dir, hist):
                 sa, sb = both[a].std(), both[b].std()
                 want[(a, b)] = (len(both), None if sa == 0 or sb == 0 else both[a].corr(both[b]))
     # Small blocks so that several block pairs are exercised.
-    got = correlation.return_correlation(jobs._returns(spark, small_dir), block_tickers=4).toPandas()
+    got = correlation.return_correlation(jobs._returns(spark, data_dir), block_tickers=4).toPandas()
     assert len(got) == len(want)
     for r in got.itertuples():
         n, c = want[(r.ticker_a, r.ticker_b)]
         assert r.n == n and _close(r.corr, c, 1e-7)
 
 
-def test_quantiles_within_rank_error(spark, small_dir, hist):
-    got = jobs.approx_return_quantiles(spark, small_dir).toPandas().set_index("ticker")
+def test_quantiles_within_rank_error(spark, data_dir, hist):
+    got = jobs.approx_return_quantiles(spark, data_dir).toPandas().set_index("ticker")
     for t, g in hist.dropna(subset=["ret"]).groupby("ticker"):
         vals = np.sort(g["ret"].to_numpy())
         n = len(vals)
@@ -129,24 +136,24 @@ def test_quantiles_within_rank_error(spark, small_dir, hist):
             assert ranks and min(abs(r - target) for r in ranks) <= slack
 
 
-def test_distinct_estimates_and_heavy_hitters(spark, small_dir):
+def test_distinct_estimates_and_heavy_hitters(spark, data_dir):
     from tickhouse.sources.landed import read_table
-    q = read_table(spark, small_dir, "quote_loads").toPandas()
+    q = read_table(spark, data_dir, "quote_loads").toPandas()
     exact = q.groupby("trade_date")["ticker"].nunique()
-    est = jobs.approx_distinct_tickers_per_day(spark, small_dir).toPandas().set_index("trade_date")
+    est = jobs.approx_distinct_tickers_per_day(spark, data_dir).toPandas().set_index("trade_date")
     err = (est["tickers_est"].reindex(exact.index) - exact).abs() / exact
     assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
     counts = q.groupby("ticker").size()
-    hh = jobs.heavy_hitter_tickers(spark, small_dir).toPandas().set_index("ticker")["rows_est"]
+    hh = jobs.heavy_hitter_tickers(spark, data_dir).toPandas().set_index("ticker")["rows_est"]
     n = len(q)
     assert set(counts[counts >= 0.01 * n].index) <= set(hh.index)
     assert not set(hh.index) & set(counts[counts < 0.009 * n].index)
     assert ((hh - counts.reindex(hh.index)).abs() <= 0.001 * n).all()
 
 
-def test_sample_size_and_repeatability(spark, small_dir):
+def test_sample_size_and_repeatability(spark, data_dir):
     from tickhouse.sources.landed import read_table
-    q = read_table(spark, small_dir, "quote_loads")
+    q = read_table(spark, data_dir, "quote_loads")
     n = q.count()
     a = sketches.sampled_bars(q, 0.01, seed=7)
     k = a.count()
@@ -155,16 +162,16 @@ def test_sample_size_and_repeatability(spark, small_dir):
         repr(tuple(r)) for r in sketches.sampled_bars(q, 0.01, seed=7).collect())
 
 
-def test_coverage_fill_and_missing(spark, small_dir):
+def test_coverage_fill_and_missing(spark, data_dir):
     from tickhouse.sources.landed import read_table
-    q = read_table(spark, small_dir, "quote_loads").toPandas()
+    q = read_table(spark, data_dir, "quote_loads").toPandas()
     cal = sorted(q["trade_date"].unique())
     present = q[q["close"].notna()]
-    series = jobs.daily_returns(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])["close"]
+    series = jobs.daily_returns(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])["close"]
     stored = set(zip(q["ticker"], q["trade_date"]))
-    fill = jobs.forward_fill_closes(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])
-    miss = jobs.missing_bars(spark, small_dir).toPandas().set_index(["ticker", "trade_date"])
-    cov = jobs.symbol_coverage(spark, small_dir).toPandas().set_index("ticker")
+    fill = jobs.forward_fill_closes(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])
+    miss = jobs.missing_bars(spark, data_dir).toPandas().set_index(["ticker", "trade_date"])
+    cov = jobs.symbol_coverage(spark, data_dir).toPandas().set_index("ticker")
     n_fill = n_miss = 0
     for t, g in present.groupby("ticker"):
         have = set(g["trade_date"])
@@ -185,8 +192,8 @@ def test_coverage_fill_and_missing(spark, small_dir):
     assert n_fill == len(fill) and n_miss == len(miss)
 
 
-def test_top_movers(spark, small_dir, hist):
-    got = jobs.top_movers(spark, small_dir).toPandas()
+def test_top_movers(spark, data_dir, hist):
+    got = jobs.top_movers(spark, data_dir).toPandas()
     rets = hist.dropna(subset=["ret"]).copy()
     rets["a"] = rets["ret"].abs()
     want = (rets.sort_values(["trade_date", "a", "ticker"], ascending=[True, False, True])

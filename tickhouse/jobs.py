@@ -18,8 +18,10 @@ from tickhouse import schemas
 from tickhouse.operators import (copies, correlation, coverage, indicators, reshape, returns,
                                  runs as run_ops, selection, sketches, staff)
 from tickhouse.plans import curated, ingest, quality, warehouse
+from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.session import fresh_path
 from tickhouse.sinks.datasets import read_partitioned
+from tickhouse.sinks.tables import create_database
 from tickhouse.sources.landed import read_table
 from tickhouse.streaming import quotes as streams
 
@@ -169,9 +171,7 @@ def monthly_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = selection.clean_symbols(["IDXA", "QTMX", "ABSENT"])
     quotes = _quotes(spark, data_dir).where(F.col("ticker").isin(wanted))
     window = selection.trailing_period(quotes, "2024-06-14", 1)
-    latest = copies.latest_bars(window)
-    from tickhouse.functions.prices import adjusted_bar_columns
-    return latest.select(*adjusted_bar_columns())
+    return copies.latest_bars(window).select(*adjusted_bar_columns())
 
 
 # Ingestion ---------------------------------------------------------------------------------
@@ -228,8 +228,6 @@ def quote_head(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, runs = _quotes(spark, data_dir), _runs(spark, data_dir)
     load_id = ingest.newest_landed_run(quotes, runs)
     run = runs.where(F.col("load_id") == F.lit(load_id))
-    from tickhouse.functions.cleaning import clean_symbol_array
-    from tickhouse.functions.prices import adjusted_bar_columns
     bars = run_ops.run_bars(quotes.where(F.col("load_id") == F.lit(load_id)), run)
     bars = bars.select(*adjusted_bar_columns(), F.col("symbols"))
     pos = F.array_position("symbols", F.col("ticker"))
@@ -251,7 +249,6 @@ def ohlc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs upserted into a curated one-bar-per-day table."""
     database = "curated_prices"
-    from tickhouse.sinks.tables import create_database
     create_database(spark, database, fresh_path(spark, "curated-db"))
     table = f"{database}.latest_bars_{uuid.uuid4().hex[:8]}"
     curated.merge_runs(spark, table, _quotes(spark, data_dir), _runs(spark, data_dir))
@@ -450,7 +447,6 @@ def quote_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the newest copy of each bar, kept current by a stream."""
-    from tickhouse.sinks.tables import create_database
     database = "streamed_prices"
     create_database(spark, database, fresh_path(spark, "streamed-db"))
     table = f"{database}.latest_bars_{uuid.uuid4().hex[:8]}"
