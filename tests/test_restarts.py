@@ -127,3 +127,17 @@ def test_streaming_latest_and_hourly_across_restart(spark, tiny_dir):
         F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers"),
         F.countDistinct("load_id").alias("loads"))
     assert _multiset(hourly) == _multiset(want, hourly.columns)
+
+
+def test_watchlist_index_salting_keeps_results(spark, small_dir):
+    from tickhouse import jobs
+    from tickhouse.operators.runs import watchlist_index
+    rets, runs_df = jobs._returns(spark, small_dir), read_table(spark, small_dir, "fetch_runs")
+    plain = watchlist_index(rets, runs_df, salt_rows=1_000_000)
+    # One watchlist per salt: every shared symbol is spread over salts.
+    salted = watchlist_index(rets, runs_df, salt_rows=1)
+    assert _multiset(plain.select("watchlist", "trade_date", "members")) == \
+        _multiset(salted.select("watchlist", "trade_date", "members"))
+    a = {(r.watchlist, r.trade_date): r.level for r in plain.collect()}
+    b = {(r.watchlist, r.trade_date): r.level for r in salted.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-9 * abs(a[k]) for k in a)

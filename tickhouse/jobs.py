@@ -260,7 +260,8 @@ def registered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "daily-prices")
     ingest.replay_runs(_quotes(spark, data_dir), _runs(spark, data_dir), path)
     return curated.register_dataset(spark, "daily_prices_catalog",
-                                    f"daily_prices_{uuid.uuid4().hex[:8]}", path)
+                                    f"daily_prices_{uuid.uuid4().hex[:8]}", path,
+                                    database_location=fresh_path(spark, "daily_prices_catalog.db"))
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,14 @@ def curated_bars(spark: SparkSession, table: str) -> DataFrame:
 
 
 def register_dataset(spark: SparkSession, database: str, table: str, path: str,
-                     schema=schemas.DAILY_PRICES_WITH_LOAD) -> DataFrame:
+                     schema=schemas.DAILY_PRICES_WITH_LOAD,
+                     database_location: str | None = None) -> DataFrame:
     """Register the ticker-partitioned dataset at ``path`` as a catalog table
     with every partition visible, and read it back through SQL.
 
     The declared column types keep ticker a string, so 048120 keeps its
     leading zero."""
-    create_database(spark, database)
+    create_database(spark, database, database_location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
