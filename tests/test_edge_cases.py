@@ -165,3 +165,22 @@ def test_listing_window_violations(spark):
                        bar(1, "ZZ", D(2010, 1, 1), 5.0)])
     got = sorted((r.ticker, r.trade_date, r.issue) for r in listing_window_violations(q, listings).collect())
     assert got == [("A", D(2019, 12, 31), "before_listing"), ("A", D(2024, 1, 10), "after_delisting")]
+
+
+def test_outcomes_and_empty_loads(spark):
+    from tickhouse.operators.runs import empty_loads, load_outcomes
+    # Runs and bars are made up for the test.
+    r = runs(spark, [(1, "w", ["A", "gone"], "1mo", D(2024, 1, 31), ts(D(2024, 2, 1))),
+                     (2, "w", ["A"], "1mo", D(2024, 1, 31), ts(D(2024, 2, 1))),
+                     (3, "w", [], "1mo", D(2024, 1, 31), ts(D(2024, 2, 1))),
+                     (4, "w", [" "], "1mo", D(2024, 1, 31), ts(D(2024, 2, 1)))])
+    q = quotes(spark, [bar(1, "A", D(2024, 1, 10), 5.0), bar(1, "A", D(2024, 1, 10), 5.0),
+                       bar(2, "A", D(2023, 6, 1), 5.0), bar(4, "A", D(2024, 1, 10), 5.0)])
+    got = {r.load_id: r for r in load_outcomes(q, r).collect()}
+    assert (got[1].status, got[1].rows, got[1].requested_count, got[1].loaded_count, got[1].absent) == \
+        ("saved", 2, 2, 1, ["GONE"])
+    assert (got[2].status, got[2].rows) == ("nothing_to_save", 0)
+    assert (got[3].status, got[3].rows, got[3].requested_count) == ("no_data", 0, 0)
+    assert got[4].status == "no_data"
+    guard = {r.load_id: r.reason for r in empty_loads(q, r).collect()}
+    assert guard == {2: "nothing_to_save", 3: "no_data", 4: "nothing_to_save"}

@@ -202,9 +202,7 @@ def load_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose ingest writes nothing, and why."""
-    outcomes = run_ops.load_outcomes(_quotes(spark, data_dir), _runs(spark, data_dir))
-    return outcomes.where(F.col("status") != "saved").select(
-        "load_id", F.col("status").alias("reason"))
+    return run_ops.empty_loads(_quotes(spark, data_dir), _runs(spark, data_dir))
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

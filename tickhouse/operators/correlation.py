@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Tickers per block: each task holds at most two blocks' returns.
-BLOCK_TICKERS = 128
+BLOCK_TICKERS = 512
 MIN_COMMON_DAYS = 60
 
 _OUT_SCHEMA = "ticker_a string, ticker_b string, n bigint, corr double"

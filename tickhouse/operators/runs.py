@@ -65,7 +65,7 @@ LOAD_OUTCOME_SQL = f"""WITH {RUN_BARS_SQL},
 per AS (SELECT load_id, count(*) AS n, list(DISTINCT ticker) AS loaded FROM rb GROUP BY load_id),
 landed AS (SELECT DISTINCT load_id FROM quote_loads)
 SELECT cr.load_id,
-  CASE WHEN landed.load_id IS NULL THEN 'no_data'
+  CASE WHEN landed.load_id IS NULL OR len(cr.symbols) = 0 THEN 'no_data'
        WHEN coalesce(per.n, 0) = 0 THEN 'nothing_to_save' ELSE 'saved' END AS status,
   CAST(coalesce(per.n, 0) AS BIGINT) AS rows,
   CAST(len(cr.symbols) AS INTEGER) AS requested_count,
@@ -173,7 +173,8 @@ def load_outcomes(quotes: DataFrame, runs: DataFrame, loaded: DataFrame | None =
     out = plan.join(per_run, "load_id", "left").join(landed, "load_id", "left")
     loaded_arr = F.coalesce("loaded", F.array().cast("array<string>"))
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
-    status = (F.when(F.col("has_rows").isNull(), "no_data")
+    # An empty requested list asks the provider for nothing: no data.
+    status = (F.when(F.col("has_rows").isNull() | (F.size("symbols") == 0), "no_data")
               .when(rows == 0, "nothing_to_save").otherwise("saved"))
     return out.select(
         "load_id", status.alias("status"), rows.alias("rows"),
@@ -182,6 +183,18 @@ def load_outcomes(quotes: DataFrame, runs: DataFrame, loaded: DataFrame | None =
         F.array_sort(F.array_except("symbols", loaded_arr)).alias("absent"))
 
 
+def empty_loads(quotes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs whose ingest would write nothing, with the reason: no_data when
+    nothing was landed for the run, nothing_to_save when rows were landed
+    but none is for a requested symbol inside the window."""
+    per_run = run_bars(quotes, runs).select("load_id").distinct().withColumn("_writes", F.lit(True))
+    landed = quotes.select("load_id").distinct().withColumn("_landed", F.lit(True))
+    out = (runs.select("load_id").join(per_run, "load_id", "left").join(landed, "load_id", "left")
+           .where(F.col("_writes").isNull()))
+    return out.select("load_id", F.when(F.col("_landed").isNull(), "no_data")
+                      .otherwise("nothing_to_save").alias("reason"))
+
+
 def watchlist_index(returns: DataFrame, runs: DataFrame, salt_rows: int = 64) -> DataFrame:
     """Daily equal-weight index per watchlist over the days it was fetched.
 
