@@ -141,3 +141,11 @@ def test_watchlist_index_salting_keeps_results(spark, small_dir):
     a = {(r.watchlist, r.trade_date): r.level for r in plain.collect()}
     b = {(r.watchlist, r.trade_date): r.level for r in salted.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-9 * abs(a[k]) for k in a)
+
+
+def test_staging_is_written_once_and_reused(spark, tiny_dir):
+    q, r = read_table(spark, tiny_dir, "quote_loads"), read_table(spark, tiny_dir, "fetch_runs")
+    staging = fresh_path(spark, "staging")
+    first = ingest.stage_run_bars(q, r, staging, 3)
+    assert ingest.stage_run_bars(q, r, staging, 3) == first
+    assert spark.read.parquet(first).count() == adjusted_run_bars(q, r).count()

@@ -8,11 +8,11 @@ dataset partitioned by ticker. Replaying all runs is one declarative plan
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,8 @@ from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.operators.reshape import classify_symbols, wide_to_long
 from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, planned_runs, run_bars
-from tickhouse.sinks.datasets import append_partitioned, read_partitioned
+from tickhouse.sinks.datasets import (append_partitioned, committed_attempts, mark_committed,
+                                      read_partitioned)
 
 # Long adjusted bars of the newest wide frame, in plain SQL (DuckDB dialect),
 # for the fixed six-symbol watchlist whose 048120 group lacks volume.
@@ -101,43 +102,37 @@ def replay_runs(quotes: DataFrame, runs: DataFrame, path: str,
     All runs' rows are appended in one write, each tagged with its load_id, so
     a bar fetched by k runs is stored k times with its own run's values. The
     per-run outcome is computed from what was written and, when
-    ``outcome_path`` is given, stored there. Returns the outcomes."""
+    ``outcome_path`` is given, stored there (a new location: an existing one
+    is an error, never replaced). Returns the outcomes."""
     bars = adjusted_run_bars(quotes, runs)
-    append_partitioned(bars, path)
+    result = append_partitioned(bars, path)
     spark = quotes.sparkSession
-    try:
-        written = read_partitioned(spark, path, schemas.DAILY_PRICES_WITH_LOAD)
-        loaded = written.select("load_id", "ticker")
-    except Exception:
+    if result.status == "saved":
+        loaded = read_partitioned(spark, path, schemas.DAILY_PRICES_WITH_LOAD).select("load_id", "ticker")
+    else:
         loaded = spark.createDataFrame([], "load_id bigint, ticker string")
     outcomes = load_outcomes(quotes, runs, loaded)
     if outcome_path:
-        outcomes.write.mode("overwrite").parquet(outcome_path)
+        outcomes.write.mode("errorifexists").parquet(outcome_path)
         outcomes = spark.read.parquet(outcome_path)
     return outcomes
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path`` (through Spark's reader,
-    so any Hadoop-compatible store works)."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
+def stage_run_bars(quotes: DataFrame, runs: DataFrame, staging: str, files: int) -> str:
+    """Write every run's adjusted rows under ``staging`` once, each run whole
+    in exactly one file, so files can be committed as units later. Returns
+    the folder of the completed staging write.
 
-def stage_run_bars(quotes: DataFrame, runs: DataFrame, staging: str, files: int) -> None:
-    """Write every run's adjusted rows to ``staging`` once, each run whole in
-    exactly one file, so files can be committed as units later.
-
-    A staging area whose write completed (its _SUCCESS marker exists) is
-    never rewritten."""
+    Each attempt writes to its own folder; once one has completed it is used
+    from then on, and unfinished attempts are simply never read."""
     spark = quotes.sparkSession
-    if path_exists(spark, staging + "/_SUCCESS"):
-        return
-    bars = adjusted_run_bars(quotes, runs)
-    bars.repartition(files, "load_id").write.mode("overwrite").parquet(staging)
+    done = committed_attempts(spark, staging + "/attempt=*")
+    if done:
+        return done[0]
+    target = f"{staging}/attempt={uuid.uuid4().hex[:12]}"
+    adjusted_run_bars(quotes, runs).repartition(files, "load_id").write.parquet(target)
+    mark_committed(spark, target)
+    return target
 
 
 def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str,
@@ -153,10 +148,9 @@ def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str
     # commit in flight; each commit has a fixed cost).
     files = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files_per_commit = files_per_commit or max(1, -(-files // 4))
-    staging = work + "/staging"
-    stage_run_bars(quotes, runs, staging, files)
+    staged = stage_run_bars(quotes, runs, work + "/staging", files)
     stream = (spark.readStream.schema(schemas.DAILY_PRICES_WITH_LOAD)
-              .option("maxFilesPerTrigger", files_per_commit).parquet(staging))
+              .option("maxFilesPerTrigger", files_per_commit).parquet(staged))
     writer = (stream.writeStream.format("parquet").partitionBy("ticker")
               .option("checkpointLocation", work + "/checkpoint")
               .trigger(**(trigger or {"availableNow": True})))

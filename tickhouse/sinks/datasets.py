@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,3 +47,24 @@ def read_partitioned(spark: SparkSession, path: str,
     Declaring the schema keeps partition values as the exact strings written
     (048120 keeps its zero) and returns columns in the declared order."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+COMMIT_SUFFIX = ".committed"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Record that the write to ``folder`` completed: a small marker written
+    next to it, only after the data write itself returned."""
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.text(folder + COMMIT_SUFFIX)
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` (a glob) whose write completed, as
+    recorded by :func:`mark_committed`. Writers that may be retried put each
+    attempt in a fresh folder and readers take only committed ones, so
+    nothing written earlier ever has to be removed."""
+    try:
+        rows = spark.read.text(pattern.rstrip("/") + COMMIT_SUFFIX).collect()
+    except AnalysisException:
+        return []
+    return sorted({r.value for r in rows})

@@ -8,12 +8,15 @@ idempotently per micro-batch (a replayed batch rewrites the same output).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
+from tickhouse.sinks.datasets import committed_attempts, mark_committed
 from tickhouse.sinks.tables import upsert_partitioned
 from tickhouse.sources.landed import clean_quotes
 
@@ -112,14 +115,21 @@ def start_hourly_counts(stream: DataFrame, partials: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Count arriving rows per fetch hour, ticker and run, per micro-batch.
 
-    Each micro-batch writes its partial counts under ``epoch=<id>`` with
-    overwrite, so a replayed batch replaces its own output and nothing is
-    counted twice. No watermark: rows arriving days late still count."""
+    Each micro-batch writes its partial counts under ``epoch=<id>`` in a
+    fresh attempt folder. A replayed batch (same input, by the stream's
+    offset log) whose earlier attempt completed writes nothing; readers take
+    one committed attempt per batch, so nothing is counted twice and nothing
+    is ever removed. No watermark: rows arriving days late still count."""
     def write_partials(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if committed_attempts(spark, f"{partials}/epoch={epoch}/attempt=*"):
+            return
         counts = batch.groupBy(
             F.window("fetched_at", "1 hour").start.alias("window_start"), "ticker", "load_id"
         ).agg(F.count(F.lit(1)).alias("rows"))
-        counts.write.mode("overwrite").parquet(f"{partials}/epoch={epoch}")
+        target = f"{partials}/epoch={epoch}/attempt={uuid.uuid4().hex[:12]}"
+        counts.write.parquet(target)
+        mark_committed(spark, target)
 
     writer = stream.writeStream.foreachBatch(write_partials).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -128,9 +138,13 @@ def start_hourly_counts(stream: DataFrame, partials: str, checkpoint: str,
 def hourly_volume(spark: SparkSession, partials: str) -> DataFrame:
     """Rows, distinct tickers and distinct runs per one-hour window of fetch
     time, from the streamed partial counts."""
-    counts = spark.read.schema(
-        "window_start timestamp, ticker string, load_id bigint, rows bigint, epoch long"
-    ).parquet(partials)
+    per_epoch: dict[str, str] = {}
+    for folder in committed_attempts(spark, f"{partials}/epoch=*/attempt=*"):
+        per_epoch.setdefault(folder.rsplit("/", 1)[0], folder)
+    schema = "window_start timestamp, ticker string, load_id bigint, rows bigint"
+    if not per_epoch:
+        return spark.createDataFrame([], "window_start timestamp, rows bigint, tickers bigint, loads bigint")
+    counts = spark.read.schema(schema).parquet(*sorted(per_epoch.values()))
     return counts.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.countDistinct("ticker").alias("tickers"),
