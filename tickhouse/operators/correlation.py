@@ -25,11 +25,15 @@ _OUT_SCHEMA = "ticker_a string, ticker_b string, n bigint, corr double"
 
 def _pair_block(min_days: int):
     def reduce_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="trade_date", columns="ticker", values="ret", aggfunc="first")
-        tickers = np.array(sorted(wide.columns))
-        wide = wide[tickers]
-        mask = wide.notna().to_numpy(dtype=np.float64)
-        x = wide.fillna(0.0).to_numpy(dtype=np.float64)
+        # Days x tickers matrices built by index arithmetic (one return per
+        # ticker and day): x holds returns (0 where absent), mask presence.
+        day_idx, _days = pd.factorize(pdf["trade_date"], sort=True)
+        tick_idx, tickers = pd.factorize(pdf["ticker"], sort=True)
+        tickers = np.asarray(tickers)
+        x = np.zeros((len(_days), len(tickers)))
+        mask = np.zeros_like(x)
+        x[day_idx, tick_idx] = pdf["ret"].to_numpy(dtype=np.float64)
+        mask[day_idx, tick_idx] = 1.0
         n = mask.T @ mask
         sx = x.T @ mask            # sum of a's returns on days b also has one
         sxx = (x * x).T @ mask
