@@ -8,7 +8,7 @@ repeats before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.sources.landed import clean_quotes
@@ -85,8 +85,14 @@ def close_series(quotes: DataFrame) -> DataFrame:
 
     Carries the chosen copy's open, high, low and volume for bar analytics."""
     clean = clean_quotes(quotes).where(F.col("close").isNotNull())
-    out = _newest(clean, ["close", "open", "high", "low", "volume"])
-    return out.select(*KEY, "close", "open", "high", "low", "volume")
+    # Newest first; remaining ties go to the greater values (nulls last), the
+    # same order as the struct comparison used for latest_bars. Spark limits
+    # each key to its first row inside every task before the shuffle.
+    order = [F.col("fetched_at").desc(), F.col("load_id").desc(), F.col("close").desc()] + [
+        F.col(c).desc_nulls_last() for c in ("open", "high", "low", "volume")]
+    w = Window.partitionBy(*KEY).orderBy(*order)
+    newest = clean.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return newest.select(*KEY, "close", "open", "high", "low", "volume")
 
 
 def duplicate_bar_report(quotes: DataFrame) -> DataFrame:
