@@ -203,11 +203,11 @@ def watchlist_index(returns: DataFrame, runs: DataFrame, salt_rows: int = 64) ->
     returns in one task, so the member side is spread over salts in
     proportion to how many watchlists hold a symbol and the returns side is
     replicated to the same salts."""
-    members = (planned_runs(runs).groupBy("watchlist").agg(
-        F.array_distinct(F.flatten(F.collect_list("symbols"))).alias("symbols"),
-        F.min("as_of").alias("first_day"), F.max("as_of").alias("last_day")))
-    members = members.select("watchlist", "first_day", "last_day",
-                             F.explode("symbols").alias("ticker"))
+    plan = planned_runs(runs)
+    ranges = plan.groupBy("watchlist").agg(F.min("as_of").alias("first_day"),
+                                           F.max("as_of").alias("last_day"))
+    members = (plan.select("watchlist", F.explode("symbols").alias("ticker")).distinct()
+               .join(ranges, "watchlist"))
     fan = members.groupBy("ticker").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(salt_rows)).cast("int").alias("_salts"))
     members = (members.join(fan, "ticker")
