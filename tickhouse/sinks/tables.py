@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickhouse.session import fresh_path
@@ -77,14 +77,20 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
         buckets = _stored_buckets(spark, table)
     buckets = buckets or default_buckets(spark)
     columns = batch.columns
-    # Ties in ``order`` go to the incoming row, then to the greater values, so
-    # the winner never depends on row order.
-    newest = F.max_by(F.struct(*columns), F.struct(*order, "_src", *columns))
+    # Ties in ``order`` go to the incoming row, then to the greater values
+    # (nulls last), so the winner never depends on row order. Spark keeps
+    # each key's first row per task before the shuffle (window group limit).
+    ranking = Window.partitionBy(*keys).orderBy(
+        *[F.col(c).desc_nulls_last() for c in [*order, "_src", *columns]])
+
+    def newest_rows(df: DataFrame) -> DataFrame:
+        return (df.withColumn("_rn", F.row_number().over(ranking)).where(F.col("_rn") == 1)
+                .select(*columns))
     batch = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
     layout = columns + [BUCKET_COLUMN]
     if not exists:
-        first = (batch.withColumn("_src", F.lit(1)).groupBy(*keys).agg(newest.alias("_r"))
-                 .select("_r.*").withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
+        first = newest_rows(batch.withColumn("_src", F.lit(1))).withColumn(
+            BUCKET_COLUMN, bucket_of(bucket_key, buckets))
         (first.select(*layout).hint("rebalance", BUCKET_COLUMN).write.format("parquet")
          .partitionBy(BUCKET_COLUMN).saveAsTable(table))
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
@@ -94,8 +100,7 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     existing = current.join(touched, BUCKET_COLUMN, "left_semi").select(*layout)
     both = (existing.withColumn("_src", F.lit(0))
             .unionByName(batch.select(*layout).withColumn("_src", F.lit(1))))
-    merged = (both.groupBy(*keys).agg(newest.alias("_r")).select("_r.*")
-              .withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets)))
+    merged = newest_rows(both).withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
     staging = fresh_path(spark, "upsert-staging")
     merged.select(*layout).hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(staging)
     staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
