@@ -4,7 +4,6 @@ maintained by upserts, and a catalog table registered over the dataset."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.operators.runs import adjusted_run_bars

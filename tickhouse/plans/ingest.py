@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.operators.reshape import classify_symbols, wide_to_long
-from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, planned_runs, run_bars
+from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, run_bars
 from tickhouse.sinks.datasets import (append_partitioned, committed_attempts, mark_committed,
                                       read_partitioned)
 
