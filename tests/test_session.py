@@ -28,3 +28,9 @@ def test_shared_folder_comes_from_the_session(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = session.fresh_path(spark, "x"), session.fresh_path(spark, "x")
     assert a != b and a.startswith(root)
+
+
+def test_session_defaults_keep_streaming_state_in_rocksdb():
+    conf = session.ADAPTIVE_SETTINGS
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
