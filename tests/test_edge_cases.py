@@ -184,3 +184,22 @@ def test_outcomes_and_empty_loads(spark):
     assert got[4].status == "no_data"
     guard = {r.load_id: r.reason for r in empty_loads(q, r).collect()}
     assert guard == {2: "nothing_to_save", 3: "no_data", 4: "nothing_to_save"}
+
+
+def test_no_usable_symbol_writes_nothing(spark):
+    wide = spark.createDataFrame(
+        [(1, ts(D(2024, 1, 3)), D(2024, 1, 2), 1.0, 2.0)],
+        "fetch_id bigint, fetched_at timestamp, date date, sym_aa_open double, sym_aa_close double")
+    path = fresh_path(spark, "none-usable")
+    report = ingest.ingest_wide_frame(wide, 1, ["AA", "BB"], path)
+    assert report.status == "nothing_to_save" and report.rows == 0
+    assert report.rejected == [("AA", "missing high, low, adj_close, volume")] and report.absent == ["BB"]
+    assert not os.path.exists(path.replace("file:", ""))
+
+
+def test_unreadable_source_raises(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from tickhouse.sources.landed import landed_quotes
+    with pytest.raises(AnalysisException):
+        landed_quotes(spark, fresh_path(spark, "missing") + "/quotes.parquet").count()
