@@ -75,16 +75,17 @@ def build_session(app_name: str = "tickhouse", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` when the session sets it. Otherwise the
-    folder is placed under the session's warehouse directory (also a shared
-    location on a cluster) and registered as the checkpoint directory.
-    """
+    Uses ``spark.checkpoint.dir`` when the session was started with it, else
+    the checkpoint directory already set on the context. When neither exists
+    a folder under the session's warehouse directory (also a shared location
+    on a cluster) is registered as the checkpoint directory."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tickhouse_work"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_tickhouse_work")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
