@@ -55,7 +55,8 @@ COMMIT_SUFFIX = ".committed"
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Record that the write to ``folder`` completed: a small marker written
     next to it, only after the data write itself returned."""
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.text(folder + COMMIT_SUFFIX)
+    marker = spark.range(1).select(F.lit(folder).alias("folder"))
+    marker.write.parquet(folder + COMMIT_SUFFIX)
 
 
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
@@ -64,7 +65,8 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     attempt in a fresh folder and readers take only committed ones, so
     nothing written earlier ever has to be removed."""
     try:
-        rows = spark.read.text(pattern.rstrip("/") + COMMIT_SUFFIX).collect()
+        rows = (spark.read.schema("folder string").parquet(pattern.rstrip("/") + COMMIT_SUFFIX)
+                .collect())
     except AnalysisException:
         return []
-    return sorted({r.value for r in rows})
+    return sorted({r.folder for r in rows})
