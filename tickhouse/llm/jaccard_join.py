@@ -54,19 +54,19 @@ def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, for comparison with sets of its own size
     class and of the next larger one.
 
-    Sets x and y with ``100 * |x & y| >= percent * |x | y|`` differ in at most
-    ``(100 - percent) / (100 + percent) * (|x| + |y|)`` n-grams; one part more
-    leaves a part untouched. ``spare`` further parts let a set leave out its
-    empty parts, unless it has more of them than that."""
+    Let the similarity be at least t and the smaller set have n n-grams. Then
+    the sets differ in at most ``(1 / t - 1) * n`` n-grams; one part more leaves
+    a part untouched. ``spare`` further parts let a set leave out its empty
+    parts, unless it has more of them than that."""
     size, ratio = len(grams), 100 / percent
     own = int(np.floor(np.log(size) / np.log(ratio) + 1e-9))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(mix(grams ^ _STEP), out=sums[1:])
     found = []
     for scheme in (own - 1, own):
-        largest = int(np.ceil(ratio ** (scheme + 2))) + 1
-        differ = (100 - percent) * 2 * largest // (100 + percent)
-        spare = 1 + differ // 8
+        differ = int((ratio - 1) * (ratio ** (scheme + 1) + 1))
+        empty = differ * np.exp(-1 / (ratio * (ratio - 1)))
+        spare = 1 + int(np.ceil(empty + 4 * np.sqrt(empty)))
         parts = differ + 1 + spare
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         bounds = np.concatenate([[0], np.searchsorted(grams, edges), [size]])
@@ -86,15 +86,13 @@ def _describe(n: int, percent: int):
     def run(batches):
         for batch, data, offsets in slices(batches, "text"):
             sets = list(ngram_sets(data, offsets, n))
-            digests = np.array([[g.sum(dtype=np.uint64), mix(g ^ _STEP).sum(dtype=np.uint64)] for g in sets],
-                               dtype=np.uint64).reshape(-1, 2)
+            digests = mix(np.array([mix(g ^ _STEP).sum(dtype=np.uint64) for g in sets], dtype=np.uint64))
             signatures = [part_signatures(g, percent) if len(g) else g for g in sets]
             ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), _signed(digests[:, 0].copy()),
-                 _signed(digests[:, 1].copy()),
+                [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), _signed(digests),
                  pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(signatures)))],
-                ["id", "size", "d1", "d2", "parts"])
+                ["id", "size", "digest", "parts"])
     return run
 
 
@@ -179,31 +177,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     one document. Other columns of ``docs`` are not read."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = materialize(texts.mapInArrow(
-        _describe(n, percent), "id long, size long, d1 long, d2 long, parts array<long>"), "ngram-sets")
-    same = materialize(described.where("size > 0").groupBy("size", "d1", "d2")
-                       .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
-    parts = (described.where("size > 0").join(same.select("id"), "id", "left_semi")
-             .select("id", F.explode("parts").alias("part")))
-    shared = parts.groupBy("part").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    candidates = parts.join(shared, "part").where("id > hub").select("id", "hub").distinct()
-    groups = materialize(connected_components(candidates, "id", "hub", "candidates")
-                         .join(same.select(F.col("id").alias("node"), "copies"), "node"), "candidate-groups")
+        _describe(n, percent), "id long, size long, digest long, parts array<long>"), "ngram-sets")
+    filled = described.where("size > 0")
+    same = materialize(filled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
+    parts = filled.select("digest", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("digest").alias("hub"), F.max("digest").alias("last")).where("hub < last")
+    candidates = parts.join(shared, "part").where("digest > hub").select("digest", "hub").distinct()
+    groups = materialize(connected_components(candidates, "digest", "hub", "candidates")
+                         .join(same.withColumnRenamed("digest", "node"), "node"), "candidate-groups")
 
     # Blocks of a group are dealt by hash; every pair of blocks is searched once.
     counts = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
     dealt = (groups.join(counts, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.col("node").alias("id"), "copies", "component", "own",
+             .select("id", "copies", "component", "own",
                      F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
-    found = materialize(texts.join(dealt, "id").groupBy("component", "first", "second")
+    # The candidates grow with the documents, so they are never broadcast.
+    found = materialize(texts.join(dealt.hint("merge"), "id").groupBy("component", "first", "second")
                         .applyInPandas(_search_block(n, percent), "id long, near long, links long"), "links")
     linked = connected_components(found.where("id <> near"), "id", "near", "link-groups")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_set = (same.join(linked.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
-              .select("size", "d1", "d2", F.coalesce("component", "id").alias("component"),
+              .select("digest", F.coalesce("component", "id").alias("component"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return (described.select("id", "size", "d1", "d2").join(of_set, ["size", "d1", "d2"], "left")
+    return (described.select("id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
+            .join(of_set, "digest", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id"),
                     F.coalesce("links", F.lit(0).cast("long")).alias("n_links")))

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tickhouse.llm import decontaminate, jaccard_join, mixing, quality_rules, secret_scan
+from tickhouse.llm import (decontaminate, jaccard_join, mixing, quality_classifier, quality_rules, repeated_spans,
+                            secret_scan)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def spans_of(kinds: list[str]) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts of the basic kinds."""
     basic = ["assign", "access", "hex"]
-    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *(F.size(spans_of([kind])).cast("long").alias(f"n_{kind}") for kind in basic),
         F.sha2(joined_spans(spans_of(basic)), 256).alias("base_sha256"),
@@ -54,3 +55,26 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                           decontaminate.is_contaminated().alias("contaminated"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
+    """A model of good documents: of quality and not toxic. One known fault is
+    enough for a bad label; both sides must be known for a good one."""
+    good = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), False).when(
+        (F.col("quality") == 1) & (F.col("toxic") == 0), True)
+    return quality_classifier.co_train(docs, labels.select("doc_id", good.alias("good")), ["lang", "source", "n_chars"])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's score and verdict for every document."""
+    docs = read_documents(spark, data_dir)
+    model = quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality_classifier.score_documents(docs, model).select(
+        "doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur
+    elsewhere too, as lengths and a digest."""
+    return repeated_spans.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -116,19 +116,21 @@ def _scan(rules: list[Rule]):
     return run
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 rules: list[Rule] | None = None, keep_text: bool = False) -> DataFrame:
-    """``(id_col, spans)`` per document, with ``text`` too where ``keep_text``.
+def find_secrets(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None) -> DataFrame:
+    """Every row of ``docs`` with a new column ``spans``.
 
     ``spans`` holds every match as ``(kind, start, end)``, in code points with
     the end exclusive, ordered by start and then by the order of ``rules``.
     Matches of one kind do not overlap; a match that is too short is dropped,
-    not looked into again. A null text has no secrets and comes back null. Rows
-    that share an id are scanned one by one; other columns are not read."""
-    id_type = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _scan(rules or RULES), f"id {id_type}, text string, spans array<struct<kind:string,start:int,end:int>>")
-    return found.select(F.col("id").alias(id_col), *["text"] * keep_text, "spans")
+    not looked into again. A null text has no secrets and stays null. A column
+    named ``spans`` is replaced; all others pass through unchanged."""
+    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (text_col, "spans")))
+    rows = docs.select(F.col(text_col).alias("text"), others.alias("rest"))
+    rest_type = rows.schema["rest"].dataType.simpleString()
+    found = rows.mapInArrow(_scan(rules or RULES), f"text string, rest {rest_type},"
+                                                   " spans array<struct<kind:string,start:int,end:int>>")
+    return found.select(*(F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c)
+                          for c in docs.columns if c != "spans"), "spans")
 
 
 def redacted(text: Column, spans: Column) -> Column:
