@@ -33,7 +33,7 @@ def _is_fingerprint(words: Column, at: Column, span: int) -> Column:
     """Whether the gram at a position has the smallest hash of some window."""
     window = span - GRAM + 1
     nearby = F.transform(F.sequence(F.greatest(F.lit(1), at - window + 1),
-                                    F.least(F.size(words) - GRAM + 1, at + window - 1)),
+                                    F.greatest(at, F.least(F.size(words) - GRAM + 1, at + window - 1))),
                          lambda i: _gram(words, i, GRAM))
     return let(nearby, lambda hashes: F.when(
         F.size(hashes) >= window,
@@ -94,7 +94,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     def starts(length: Column | int) -> Column:
         return F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))),
-                        lambda i: may_match(_gram(words, i, length)))
+                        lambda i: (F.size(words) >= length) & may_match(_gram(words, i, length)))
 
     parts = F.transform(F.filter(starts(GRAM), lambda i: _is_fingerprint(words, i, span)),
                         lambda i: _match(words, i, F.lit(GRAM), span))
