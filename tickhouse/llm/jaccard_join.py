@@ -2,9 +2,11 @@
 
 Three steps, each exact:
 
-1. Each set is cut into more parts than two similar sets can differ in, so
-   similar sets agree on at least one whole part. Documents agreeing on a part
-   become candidates; all others are settled without being compared.
+1. Only the n-grams of least hash of each set are listed. Similar sets share a
+   known number of them. Documents whose lists hold fewer shared n-grams are
+   settled without being compared; the others are grouped by what they share,
+   leaving out as many n-grams as cannot matter, such as those of passages that
+   unlike documents have in common.
 2. Candidates are gathered into blocks of bounded size. Each block is an
    inverted index, searched for every document's T-occurrence problem: lists
    are merged when short, the longest are only probed for the documents that
@@ -19,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tickhouse.llm.components import connected_components
 from tickhouse.llm.textbytes import IS_SPACE, LOWER_ASCII, RangeHash, mix, slices, words
@@ -50,32 +52,18 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int):
             yield hashes[:0]
 
 
-def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for comparison with sets of its own size
-    class and of the next larger one.
-
-    Let the similarity be at least t and the smaller set have n n-grams. Then
-    the sets differ in at most ``(1 / t - 1) * n`` n-grams; one part more leaves
-    a part untouched. ``spare`` further parts let a set leave out its empty
-    parts, unless it has more of them than that."""
-    size, ratio = len(grams), 100 / percent
-    own = int(np.floor(np.log(size) / np.log(ratio) + 1e-9))
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(mix(grams ^ _STEP), out=sums[1:])
-    found = []
-    for scheme in (own - 1, own):
-        differ = int((ratio - 1) * (ratio ** (scheme + 1) + 1))
-        empty = differ * np.exp(-1 / (ratio * (ratio - 1)))
-        spare = 1 + int(np.ceil(empty + 4 * np.sqrt(empty)))
-        parts = differ + 1 + spare
-        edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
-        bounds = np.concatenate([[0], np.searchsorted(grams, edges), [size]])
-        full = bounds[1:] > bounds[:-1]
-        if parts - full.sum() > spare:
-            full[:] = True
-        names = mix(np.arange(parts, dtype=np.uint64) * _STEP + np.uint64(scheme + 2))
-        found.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + names)[full])
-    return np.concatenate(found)
+def prefix_slack(percent: int) -> int:
+    """How many n-grams, in percent of a set, are listed beyond those in which
+    it may differ from a similar set. So many at least are shared."""
+    return max((100 - percent) * 4 // 5, 1)
+
+
+def prefix(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The least n-grams of a set: as many as a similar set may lack, and the
+    slack (rounded up), which it then shares."""
+    lacking = (100 - percent) * len(grams) // 100
+    slack = (prefix_slack(percent) * len(grams) + 99) // 100
+    return grams[:lacking + slack]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -87,12 +75,12 @@ def _describe(n: int, percent: int):
         for batch, data, offsets in slices(batches, "text"):
             sets = list(ngram_sets(data, offsets, n))
             digests = mix(np.array([mix(g ^ _STEP).sum(dtype=np.uint64) for g in sets], dtype=np.uint64))
-            signatures = [part_signatures(g, percent) if len(g) else g for g in sets]
-            ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
+            lists = [prefix(g, percent) for g in sets]
+            ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), _signed(digests),
-                 pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(signatures)))],
-                ["id", "size", "digest", "parts"])
+                 pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(lists)))],
+                ["id", "size", "digest", "grams"])
     return run
 
 
@@ -177,12 +165,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     one document. Other columns of ``docs`` are not read."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = materialize(texts.mapInArrow(
-        _describe(n, percent), "id long, size long, digest long, parts array<long>"), "ngram-sets")
+        _describe(n, percent), "id long, size long, digest long, grams array<long>"), "ngram-sets")
     filled = described.where("size > 0")
     same = materialize(filled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
-    parts = filled.select("digest", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("digest").alias("hub"), F.max("digest").alias("last")).where("hub < last")
-    candidates = parts.join(shared, "part").where("digest > hub").select("digest", "hub").distinct()
+    listed = filled.select("digest", "size", F.explode("grams").alias("gram"))
+    shared = listed.groupBy("gram").agg(F.min("digest").alias("hub"), F.max("digest").alias("last")).where("hub < last")
+    # A pair shares ``least`` listed n-grams or more. Each side may leave out less
+    # than half of these and still meets the other at some n-gram's hub.
+    least = F.ceil(F.col("size") * (prefix_slack(percent) * percent) / 10_000)
+    own = Window.partitionBy("digest")
+    candidates = (listed.join(shared.select("gram", "hub"), "gram").groupBy("digest", "size", "hub").count()
+                  .withColumns({"all": F.sum("count").over(own), "upto": F.sum("count").over(
+                      own.orderBy("count", "hub").rowsBetween(Window.unboundedPreceding, 0))})
+                  .where((F.col("all") >= least) & (2 * F.col("upto") > least - 1) & (F.col("digest") != F.col("hub")))
+                  .select("digest", "hub"))
     groups = materialize(connected_components(candidates, "digest", "hub", "candidates")
                          .join(same.withColumnRenamed("digest", "node"), "node"), "candidate-groups")
 
