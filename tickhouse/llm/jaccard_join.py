@@ -90,8 +90,8 @@ def occurrence_search(queries: list[np.ndarray], index: list[np.ndarray], percen
     The lists of a query are ordered by length. A set that shares T n-grams
     with the query occurs at least T - L times outside the L longest lists, so
     those are not merged: they are probed for the remaining candidates only."""
-    sizes = np.array([len(g) for g in index])
-    grams = np.concatenate(index)
+    sizes = np.array([len(g) for g in index], dtype=np.int64)
+    grams = np.concatenate([np.zeros(0, dtype=np.uint64), *index])
     owners = np.repeat(np.arange(len(index)), sizes)
     order = np.argsort(grams, kind="stable")
     grams, owners = grams[order], owners[order]
