@@ -159,6 +159,14 @@ def test_sample_size_and_repeatability(spark, data_dir):
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     assert sorted(repr(tuple(r)) for r in a.collect()) == sorted(
         repr(tuple(r)) for r in sketches.sampled_bars(q, 0.01, seed=7).collect())
+    # The same rows however the files are split.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        split = sketches.sampled_bars(read_table(spark, data_dir, "quote_loads"), 0.01, seed=7)
+        assert sorted(repr(tuple(r)) for r in split.collect()) == sorted(repr(tuple(r)) for r in a.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_coverage_fill_and_missing(spark, data_dir):

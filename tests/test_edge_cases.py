@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import D, NAN, actions, bar, quotes, runs, ts
@@ -203,3 +204,20 @@ def test_unreadable_source_raises(spark):
     from tickhouse.sources.landed import landed_quotes
     with pytest.raises(AnalysisException):
         landed_quotes(spark, fresh_path(spark, "missing") + "/quotes.parquet").count()
+
+
+def test_any_period_of_months_or_years(spark):
+    from tickhouse.functions.dates import period_months
+    codes = spark.createDataFrame([(1, "2mo"), (2, " 7Y "), (3, "1mo")], "load_id long, period string")
+    assert [r[0] for r in codes.select(period_months("period")).collect()] == [2, 84, 1]
+    with pytest.raises(Exception, match="unreadable period 'soon' of run 4"):
+        spark.createDataFrame([(4, "soon")], "load_id long, period string").select(period_months("period")).collect()
+
+
+def test_audit_reports_a_bad_copy_behind_a_good_one(spark):
+    from tickhouse.operators.returns import adjustment_audit
+    day = D(2024, 1, 30)
+    q, r = _one_run(spark, ["AAA"], [bar(7, "AAA", day, 100.0, adj=50.0, fetched=ts(day, 10)),
+                                     bar(7, "AAA", day, 100.0, adj=100.0, fetched=ts(day, 11))])
+    found = adjustment_audit(q, r, actions(spark, [])).collect()
+    assert [(x.load_id, x.stored, x.expected) for x in found] == [(7, 0.5, 1.0)]

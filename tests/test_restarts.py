@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import shutil
-import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,27 +32,38 @@ def test_replay_equals_run_bars(spark, tiny_dir):
     assert outcomes.agg(F.sum("rows")).first()[0] == got.count()
 
 
-def test_exactly_once_replay_survives_stops(spark, tiny_dir):
+def test_loads_append_new_runs_once_across_stops(spark, tiny_dir, monkeypatch):
     q, r = read_table(spark, tiny_dir, "quote_loads"), read_table(spark, tiny_dir, "fetch_runs")
-    path = fresh_path(spark, "resume")
-    work = path + "-work"
-    # Stop after the first commit, as an outage would.
-    query = ingest.start_replay_stream(q, r, path, work, files=6, files_per_commit=1,
-                                       trigger={"processingTime": "2 seconds"})
-    deadline = time.time() + 120
-    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
-        time.sleep(0.2)
-    query.stop()
-    partial = ingest.read_replayed(spark, path).count()
-    # Whatever is visible is whole runs only.
-    visible = ingest.read_replayed(spark, path).groupBy("load_id").count()
-    expected = adjusted_run_bars(q, r).groupBy("load_id").count()
-    assert visible.join(expected, ["load_id", "count"], "left_anti").count() == 0
-    ingest.replay_runs_exactly_once(q, r, path, work, files=6, files_per_commit=1)
-    ingest.replay_runs_exactly_once(q, r, path, work, files=6, files_per_commit=1)
-    got = ingest.read_replayed(spark, path)
-    assert partial <= got.count()
-    assert _multiset(got) == _multiset(adjusted_run_bars(q, r), got.columns)
+    path = fresh_path(spark, "loads")
+    half = r.where(F.col("load_id") % 2 == 0)
+    assert ingest.load_new_runs(q, half, path) == 1
+    with monkeypatch.context() as stopped:  # the batch is written, its list of runs is not
+        stopped.setattr(ingest, "COMMIT_SUFFIX", "/no-such:scheme://")
+        try:
+            ingest.load_new_runs(q, r, path)
+        except Exception:
+            pass
+    got = ingest.read_loaded(spark, path)
+    assert _multiset(got.drop("batch")) == _multiset(adjusted_run_bars(q, half), got.drop("batch").columns)
+    assert ingest.load_new_runs(q, r, path) == 2
+    assert ingest.load_new_runs(q, r, path) == 0
+    got = ingest.read_loaded(spark, path)
+    assert _multiset(got.drop("batch")) == _multiset(adjusted_run_bars(q, r), got.drop("batch").columns)
+    assert got.where((F.col("batch") == 1) != (F.col("load_id") % 2 == 0)).isEmpty()
+
+
+def test_upsert_finishes_a_stopped_replacement(spark, tiny_dir):
+    from tickhouse.sinks import tables
+    create_database(spark, "stop_test", fresh_path(spark, "stop-db"))
+    rows = spark.range(20).select(F.col("id").cast("string").alias("ticker"), F.lit(1).alias("version"))
+    tables.upsert_partitioned(spark, "stop_test.t", rows, ["ticker"], ["version"], buckets=3)
+    # A replacement that was staged, and stopped after it had emptied the table.
+    staged = fresh_path(spark, "stopped")
+    spark.table("stop_test.t").write.partitionBy(tables.BUCKET_COLUMN).parquet(staged)
+    spark.sql(f"ALTER TABLE stop_test.t SET TBLPROPERTIES ('{tables.STAGED_PROPERTY}' = '{staged}')")
+    spark.sql("TRUNCATE TABLE stop_test.t")
+    tables.upsert_partitioned(spark, "stop_test.t", rows.limit(1).withColumn("version", F.lit(2)), ["ticker"], ["version"])
+    assert sorted(r.version for r in spark.table("stop_test.t").collect()) == [1] * 19 + [2]
 
 
 def test_merge_is_idempotent_and_batch_independent(spark, tiny_dir):
@@ -141,11 +151,3 @@ def test_watchlist_index_salting_keeps_results(spark, small_dir):
     a = {(r.watchlist, r.trade_date): r.level for r in plain.collect()}
     b = {(r.watchlist, r.trade_date): r.level for r in salted.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-9 * abs(a[k]) for k in a)
-
-
-def test_staging_is_written_once_and_reused(spark, tiny_dir):
-    q, r = read_table(spark, tiny_dir, "quote_loads"), read_table(spark, tiny_dir, "fetch_runs")
-    staging = fresh_path(spark, "staging")
-    first = ingest.stage_run_bars(q, r, staging, 3)
-    assert ingest.stage_run_bars(q, r, staging, 3) == first
-    assert spark.read.parquet(first).count() == adjusted_run_bars(q, r).count()

@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trailing periods a run may ask for, as calendar months.
-PERIOD_MONTHS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10y": 120}
-
-
 def format_day(c: Column | str) -> Column:
     """A date as zero-padded yyyy-MM-dd text with no time part."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, "yyyy-MM-dd")
 
 
-def period_months(c: Column | str) -> Column:
-    """The number of calendar months of a period code such as 1mo or 5y."""
-    c = F.col(c) if isinstance(c, str) else c
+def period_months(c: Column | str, run: Column | str = "load_id") -> Column:
+    """The number of calendar months of a period code: any number of months or
+    years, such as 1mo or 5y. Any other code is an error that names its run."""
+    c, run = (F.col(x) if isinstance(x, str) else x for x in (c, run))
     code = F.lower(F.trim(c))
-    expr = None
-    for name, months in PERIOD_MONTHS.items():
-        expr = (F.when(code == name, F.lit(months)) if expr is None
-                else expr.when(code == name, F.lit(months)))
-    return expr
+    number = F.regexp_extract(code, r"^(\d{1,4})(mo|y)$", 1)
+    unreadable = F.raise_error(F.concat(F.lit("unreadable period '"), F.coalesce(c, F.lit("null")),
+                                        F.lit("' of run "), run.cast("string")))
+    return F.when(F.coalesce(number, F.lit("")) == "", unreadable.cast("int")).otherwise(
+        number.cast("int") * F.when(code.endswith("y"), 12).otherwise(1))
 
 
 def window_start(as_of: Column, months: Column | int) -> Column:

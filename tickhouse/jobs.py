@@ -214,11 +214,22 @@ def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run replayed with restart-safe, exactly-once commits."""
+    """Every run loaded once, by a load that may be stopped and repeated."""
     path = fresh_path(spark, "daily-prices-resumable")
-    ingest.replay_runs_exactly_once(_quotes(spark, data_dir), _runs(spark, data_dir), path,
-                                    path + "-work")
-    return ingest.read_replayed(spark, path)
+    ingest.load_new_runs(_quotes(spark, data_dir), _runs(spark, data_dir), path)
+    return ingest.read_loaded(spark, path).drop("batch")
+
+
+def incremental_quote_load(spark: SparkSession, data_dir: str,
+                           cutoffs: tuple[str, ...] = ("2024-01-01", "2024-07-01")) -> DataFrame:
+    """The dataset after one load per cut-off date, each seeing only the runs
+    started before it, and a last load of everything else."""
+    path = fresh_path(spark, "daily-prices-incremental")
+    quotes, runs = _quotes(spark, data_dir), _runs(spark, data_dir)
+    for cutoff in cutoffs:
+        ingest.load_new_runs(quotes, runs.where(F.col("started_at") < F.lit(cutoff).cast("timestamp")), path)
+    ingest.load_new_runs(quotes, runs, path)
+    return ingest.read_loaded(spark, path)
 
 
 def quote_head(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,17 +57,17 @@ f AS (SELECT ac.ticker, ac.ex_date,
              ELSE 1 - ac.value / (SELECT arg_max(close, trade_date) FROM s
                                   WHERE s.ticker = ac.ticker AND s.trade_date < ac.ex_date) END AS k
       FROM ac),
-b AS (SELECT q.load_id, q.ticker, q.trade_date, fr.as_of,
-        arg_max(q.adj_close / q.close, (q.fetched_at, q.close, q.adj_close)) AS stored
+b AS (SELECT DISTINCT q.load_id, q.ticker, q.trade_date, fr.as_of,
+        (q.fetched_at, q.close, q.adj_close) AS copy, q.adj_close / q.close AS stored
       FROM quote_loads q JOIN fetch_runs fr USING (load_id)
       WHERE q.close IS NOT NULL AND NOT isnan(q.close)
-        AND q.adj_close IS NOT NULL AND NOT isnan(q.adj_close)
-      GROUP BY q.load_id, q.ticker, q.trade_date, fr.as_of),
-e AS (SELECT b.load_id, b.ticker, b.trade_date, b.stored,
+        AND q.adj_close IS NOT NULL AND NOT isnan(q.adj_close)),
+e AS (SELECT b.load_id, b.ticker, b.trade_date, b.copy, b.stored,
         coalesce(product(f.k), 1) AS expected
       FROM b LEFT JOIN f ON f.ticker = b.ticker AND f.ex_date > b.trade_date AND f.ex_date <= b.as_of
-      GROUP BY b.load_id, b.ticker, b.trade_date, b.stored)
-SELECT load_id, ticker, trade_date, stored, expected FROM e WHERE abs(stored / expected - 1) > 0.001"""
+      GROUP BY b.load_id, b.ticker, b.trade_date, b.copy, b.stored)
+SELECT load_id, ticker, trade_date, arg_max(stored, copy) AS stored, arg_max(expected, copy) AS expected
+FROM e WHERE abs(stored / expected - 1) > 0.001 GROUP BY ALL"""
 
 
 def by_ticker():
@@ -222,12 +222,9 @@ def adjustment_audit(quotes: DataFrame, runs: DataFrame, actions: DataFrame,
     as_of = runs.select("load_id", "as_of")
     bars = (clean_quotes(quotes)
             .where(F.col("close").isNotNull() & F.col("adj_close").isNotNull())
-            .groupBy("load_id", "ticker", "trade_date")
-            .agg(F.max_by(F.struct("close", "adj_close"), F.struct("fetched_at", "close", "adj_close"))
-                 .alias("_b"))
             .join(as_of, "load_id")
-            .select("load_id", "ticker", "trade_date", "as_of",
-                    F.try_divide(F.col("_b.adj_close"), F.col("_b.close")).alias("stored")))
+            .select("load_id", "ticker", "trade_date", "as_of", F.struct("fetched_at", "close", "adj_close").alias("_copy"),
+                    F.try_divide("adj_close", "close").alias("stored")))
     # Days at which F is needed, from two cheap column-pruned distincts.
     trade_days = quotes.select("ticker", F.col("trade_date").alias("_d")).distinct()
     as_of_days = (quotes.select("ticker", "load_id").distinct().join(as_of, "load_id")
@@ -248,4 +245,7 @@ def adjustment_audit(quotes: DataFrame, runs: DataFrame, actions: DataFrame,
                                               F.try_divide(F.col("_f_asof"), F.col("_f_day")))
                            .otherwise(F.lit(1.0))))
     off = F.abs(F.try_divide(F.col("stored"), F.col("expected")) - 1) > tolerance
-    return audited.where(off).select("load_id", "ticker", "trade_date", "stored", "expected")
+    # Every landed copy is tested; of those that differ, the newest is reported.
+    return (audited.where(off).groupBy("load_id", "ticker", "trade_date")
+            .agg(F.max_by(F.struct("stored", "expected"), "_copy").alias("_newest"))
+            .select("load_id", "ticker", "trade_date", "_newest.stored", "_newest.expected"))

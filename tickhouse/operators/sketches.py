@@ -1,8 +1,8 @@
 """Approximate and sampled summaries of landed bars.
 
 These run in one pass with bounded memory per group: HyperLogLog++ for
-distinct counts, Greenwald-Khanna summaries for quantiles, and Bernoulli
-sampling per partition.
+distinct counts, Greenwald-Khanna summaries for quantiles, and sampling by
+a hash of each row's place.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ def heavy_hitter_tickers(quotes: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def sampled_bars(quotes: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A uniform Bernoulli sample: each stored row kept independently with
-    probability ``fraction``; the same seed on the same input repeats it."""
-    return quotes.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A uniform sample: each stored row is kept independently with probability
+    ``fraction``.
+
+    ``quotes`` must be read from Parquet files: a row is drawn by its file and
+    its place there, so the same seed gives the same rows however the files are
+    split over tasks."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return quotes.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

@@ -1,4 +1,4 @@
-"""Quote ingestion: one run, every run, and a replay that survives restarts.
+"""Quote ingestion: one run, every run, and daily loads of what is new.
 
 A run loads its own landed rows for its requested symbols and trailing
 window, adjusts prices, normalises columns and appends them to a Parquet
@@ -12,16 +12,16 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.operators.reshape import classify_symbols, wide_to_long
 from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, run_bars
-from tickhouse.sinks.datasets import (append_partitioned, committed_attempts, mark_committed,
-                                      read_partitioned)
+from tickhouse.sinks.datasets import COMMIT_SUFFIX, append_partitioned, read_partitioned
 
 # Long adjusted bars of the newest wide frame, in plain SQL (DuckDB dialect),
 # for the fixed six-symbol watchlist whose 048120 group lacks volume.
@@ -118,56 +118,53 @@ def replay_runs(quotes: DataFrame, runs: DataFrame, path: str,
     return outcomes
 
 
-def stage_run_bars(quotes: DataFrame, runs: DataFrame, staging: str, files: int) -> str:
-    """Write every run's adjusted rows under ``staging`` once, each run whole
-    in exactly one file, so files can be committed as units later. Returns
-    the folder of the completed staging write.
+def committed_loads(spark: SparkSession, path: str) -> DataFrame:
+    """``(folder, load_id)`` for every run in a completed load into ``path``."""
+    schema = "folder string, load_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/batch=*{COMMIT_SUFFIX}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).selectExpr("CAST(NULL AS string) AS folder", "id AS load_id")
 
-    Each attempt writes to its own folder; once one has completed it is used
-    from then on, and unfinished attempts are simply never read."""
-    spark = quotes.sparkSession
-    done = committed_attempts(spark, staging + "/attempt=*")
-    if done:
-        return done[0]
-    target = f"{staging}/attempt={uuid.uuid4().hex[:12]}"
-    adjusted_run_bars(quotes, runs).repartition(files, "load_id").write.parquet(target)
-    mark_committed(spark, target)
-    return target
-
-
-def start_replay_stream(quotes: DataFrame, runs: DataFrame, path: str, work: str,
-                        files: int | None = None, files_per_commit: int | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Start moving staged run files into the dataset at ``path``.
-
-    The checkpoint under ``work`` records which files were committed, and the
-    file sink's metadata log makes each commit visible to readers at once."""
+
+def load_new_runs(quotes: DataFrame, runs: DataFrame, path: str) -> int:
+    """Append the rows of every run that no completed load into ``path`` has.
+
+    Returns the number of the new batch, or 0 when there was nothing new. A
+    batch is written to a folder of its own, partitioned by ticker, and counts
+    from the moment its list of runs is stored beside it in one file. A load
+    that was stopped before is never read, so calling this again loads its runs
+    anew, once. A run without rows is looked at again by the next call. Only one
+    load may write to ``path`` at a time."""
     spark = quotes.sparkSession
-    # Defaults follow the session's parallelism: as many staged files as
-    # shuffle partitions, committed in four steps (a stop loses at most the
-    # commit in flight; each commit has a fixed cost).
-    files = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files_per_commit = files_per_commit or max(1, -(-files // 4))
-    staged = stage_run_bars(quotes, runs, work + "/staging", files)
-    stream = (spark.readStream.schema(schemas.DAILY_PRICES_WITH_LOAD)
-              .option("maxFilesPerTrigger", files_per_commit).parquet(staged))
-    writer = (stream.writeStream.format("parquet").partitionBy("ticker")
-              .option("checkpointLocation", work + "/checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start(path)
-
-
-def replay_runs_exactly_once(quotes: DataFrame, runs: DataFrame, path: str, work: str,
-                             files: int | None = None, files_per_commit: int | None = None) -> None:
-    """Replay every run into ``path`` so that stops and restarts at any point
-    neither lose nor repeat a run, and no run is ever partly visible.
-
-    Runs' rows are staged whole-run-per-file under ``work``; a file stream
-    moves them into the dataset a few files per commit. Calling this again
-    after a stop resumes from the last commit; after completion it is a
-    no-op."""
-    query = start_replay_stream(quotes, runs, path, work, files, files_per_commit)
-    query.awaitTermination()
+    loaded = committed_loads(spark, path)
+    new = adjusted_run_bars(quotes, runs.join(loaded.select("load_id"), "load_id", "left_anti"))
+    last = loaded.agg(F.max(batch_number(F.col("folder")))).first()[0] or 0
+    folder = f"batch={last + 1}-{uuid.uuid4().hex[:12]}"
+    new.hint("rebalance", "ticker").write.partitionBy("ticker").parquet(f"{path}/{folder}")
+    written = spark.read.schema("load_id bigint").parquet(f"{path}/{folder}").distinct()
+    if written.isEmpty():
+        return 0
+    (written.select(F.lit(folder).alias("folder"), "load_id").coalesce(1)
+     .write.parquet(f"{path}/{folder}{COMMIT_SUFFIX}"))
+    return last + 1
+
+
+def batch_number(folder: Column) -> Column:
+    """The batch that a folder such as ``batch=3-0123456789ab`` holds."""
+    return F.regexp_extract(folder, r"^(?:batch=)?(\d+)-", 1).cast("int")
+
+
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of completed loads, with the ``batch`` that appended them."""
+    folders = [r.folder for r in committed_loads(spark, path).select("folder").distinct().collect()]
+    schema = T.StructType([*schemas.DAILY_PRICES_WITH_LOAD.fields, T.StructField("batch", T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{f}" for f in folders))
+    return rows.select(*schemas.DAILY_PRICES_WITH_LOAD.names, batch_number(F.col("batch")).alias("batch"))
 
 
 def read_replayed(spark: SparkSession, path: str) -> DataFrame:

@@ -67,6 +67,8 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     try:
         rows = (spark.read.schema("folder string").parquet(pattern.rstrip("/") + COMMIT_SUFFIX)
                 .collect())
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted({r.folder for r in rows})

@@ -37,10 +37,28 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
 
 BUCKET_COLUMN = "_bucket"
 BUCKETS_PROPERTY = "tickhouse.buckets"
+STAGED_PROPERTY = "tickhouse.staged"
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _finish_replacement(spark: SparkSession, table: str) -> None:
+    """Replace the partitions whose new contents are staged, if any are.
+
+    The table names the staged folder until the replacement is complete, so one
+    that was stopped halfway is done over before the next upsert."""
+    staging = _properties(spark, table).get(STAGED_PROPERTY)
+    if staging:
+        current = spark.table(table)
+        staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
+        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{STAGED_PROPERTY}')")
 
 
 def _stored_buckets(spark: SparkSession, table: str) -> int:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    props = _properties(spark, table)
     if BUCKETS_PROPERTY not in props:
         raise ValueError(f"{table} was not created as a keyed table")
     return int(props[BUCKETS_PROPERTY])
@@ -91,10 +109,10 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     if not exists:
         first = newest_rows(batch.withColumn("_src", F.lit(1))).withColumn(
             BUCKET_COLUMN, bucket_of(bucket_key, buckets))
-        (first.select(*layout).hint("rebalance", BUCKET_COLUMN).write.format("parquet")
-         .partitionBy(BUCKET_COLUMN).saveAsTable(table))
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+        (first.select(*layout).hint("rebalance", BUCKET_COLUMN).writeTo(table).using("parquet")
+         .tableProperty(BUCKETS_PROPERTY, str(buckets)).partitionedBy(F.col(BUCKET_COLUMN)).create())
         return
+    _finish_replacement(spark, table)
     current = spark.table(table)
     touched = batch.select(BUCKET_COLUMN).distinct()
     existing = current.join(touched, BUCKET_COLUMN, "left_semi").select(*layout)
@@ -103,6 +121,5 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     merged = newest_rows(both).withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
     staging = fresh_path(spark, "upsert-staging")
     merged.select(*layout).hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(staging)
-    staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
-    (staged.write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{STAGED_PROPERTY}' = '{staging}')")
+    _finish_replacement(spark, table)
