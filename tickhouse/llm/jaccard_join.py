@@ -28,6 +28,10 @@ from tickhouse.llm.textbytes import IS_SPACE, LOWER_ASCII, RangeHash, mix, slice
 from tickhouse.session import materialize
 
 BLOCK_DOCUMENTS = 1024
+# How many n-grams, in percent of a set, are listed beyond those that a similar
+# set may lack. So many at least are shared. More of them cost a longer list and
+# tell passages and phrases that unlike documents share from real likeness.
+PREFIX_SLACK = 16
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -52,17 +56,11 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int):
             yield hashes[:0]
 
 
-def prefix_slack(percent: int) -> int:
-    """How many n-grams, in percent of a set, are listed beyond those in which
-    it may differ from a similar set. So many at least are shared."""
-    return max((100 - percent) * 4 // 5, 1)
-
-
 def prefix(grams: np.ndarray, percent: int) -> np.ndarray:
     """The least n-grams of a set: as many as a similar set may lack, and the
     slack (rounded up), which it then shares."""
     lacking = (100 - percent) * len(grams) // 100
-    slack = (prefix_slack(percent) * len(grams) + 99) // 100
+    slack = (PREFIX_SLACK * len(grams) + 99) // 100
     return grams[:lacking + slack]
 
 
@@ -172,7 +170,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = listed.groupBy("gram").agg(F.min("digest").alias("hub"), F.max("digest").alias("last")).where("hub < last")
     # A pair shares ``least`` listed n-grams or more. Each side may leave out less
     # than half of these and still meets the other at some n-gram's hub.
-    least = F.ceil(F.col("size") * (prefix_slack(percent) * percent) / 10_000)
+    least = F.ceil(F.col("size") * (PREFIX_SLACK * percent) / 10_000)
     own = Window.partitionBy("digest")
     candidates = (listed.join(shared.select("gram", "hub"), "gram").groupBy("digest", "size", "hub").count()
                   .withColumns({"all": F.sum("count").over(own), "upto": F.sum("count").over(
