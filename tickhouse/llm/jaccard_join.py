@@ -4,10 +4,11 @@ Three steps, each exact:
 
 1. Only the n-grams of least hash of each set are listed. Similar sets share a
    known number of them. Documents whose lists hold fewer shared n-grams are
-   settled without being compared; the others are grouped by what they share,
-   leaving out as many n-grams as cannot matter, such as those of passages that
-   unlike documents have in common.
-2. Candidates are gathered into blocks of bounded size. Each block is an
+   settled without being compared. An n-gram's hub is the least document that
+   lists it; the others meet at the hubs of most of what they share, leaving out
+   as many n-grams as cannot matter. Groups are not merged along chains: a
+   document joins each of its hubs, mostly one.
+2. The documents of a hub are dealt to blocks of bounded size. Each block is an
    inverted index, searched for every document's T-occurrence problem: lists
    are merged when short, the longest are only probed for the documents that
    can still reach the required overlap (DivideSkip).
@@ -18,6 +19,8 @@ partners is capped: a large group is searched block by block."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -123,29 +126,27 @@ def _search_block(n: int, percent: int):
         sets = [g for _, data, offsets in slices(iter([pa.RecordBatch.from_arrays([text], ["text"])]), "text")
                 for g in ngram_sets(data, offsets, n)]
         first, second = int(rows["first"].iloc[0]), int(rows["second"].iloc[0])
+        met: dict[int, list[int]] = {}
+        for i, hubs in enumerate(rows["earlier"]):
+            for hub in hubs:
+                met.setdefault(hub, []).append(i)
         left = np.flatnonzero(rows["own"] == first)
         right = np.flatnonzero(rows["own"] == second)
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        nearest, links = ids.copy(), np.zeros(len(rows), dtype=np.int64)
-        root = np.arange(len(rows))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
+        group, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
         for i, found in zip(left, occurrence_search([sets[i] for i in left], [sets[i] for i in right], percent)):
-            for_query = right[found]
-            for_query = for_query[for_query != i]
-            links[i] += copies[for_query].sum()
+            found = right[found]
+            joined = np.unique(group[np.append(found, i)])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+            # A pair that also meets at an earlier hub is counted there.
+            for hub in rows["earlier"].iloc[i]:
+                found = found[~np.isin(found, met[hub])]
+            found = found[found != i]
+            links[i] += copies[found].sum()
             if first != second:
-                links[for_query] += copies[i]
-            for j in for_query:
-                a, b = top(i), top(j)
-                root[max(a, b)] = min(a, b)
-        nearest = ids[[top(i) for i in range(len(rows))]]
-        return pd.DataFrame({"id": ids, "near": nearest, "links": links})
+                links[found] += copies[i]
+        return pd.DataFrame({"id": ids, "near": ids[group], "links": links})
     return run
 
 
@@ -172,23 +173,31 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # than half of these and still meets the other at some n-gram's hub.
     least = F.ceil(F.col("size") * (PREFIX_SLACK * percent) / 10_000)
     own = Window.partitionBy("digest")
+    size_step = 1.0001 * math.log(100 / percent) if percent < 100 else 1.0
     candidates = (listed.join(shared.select("gram", "hub"), "gram").groupBy("digest", "size", "hub").count()
                   .withColumns({"all": F.sum("count").over(own), "upto": F.sum("count").over(
                       own.orderBy("count", "hub").rowsBetween(Window.unboundedPreceding, 0))})
-                  .where((F.col("all") >= least) & (2 * F.col("upto") > least - 1) & (F.col("digest") != F.col("hub")))
-                  .select("digest", "hub"))
-    groups = materialize(connected_components(candidates, "digest", "hub", "candidates")
-                         .join(same.withColumnRenamed("digest", "node"), "node"), "candidate-groups")
+                  .where((F.col("all") >= least) & (2 * F.col("upto") > least - 1))
+                  .select("digest", "hub", F.floor(F.log("size") / size_step).alias("scale")))
+    candidates = materialize(candidates, "candidates")
+    # Similar sets are of like size: their scales differ by one at most.
+    company = (candidates.groupBy("hub", "scale").count()
+               .select("hub", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))).alias("scale"), "count")
+               .groupBy("hub", "scale").agg(F.sum("count").alias("near")).where("near > 1").drop("near"))
+    groups = materialize(
+        candidates.join(company, ["hub", "scale"]).join(same, "digest")
+        .select("id", "copies", "hub", F.collect_list("hub").over(
+            own.orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier")), "candidate-groups")
 
     # Blocks of a group are dealt by hash; every pair of blocks is searched once.
-    counts = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
-    dealt = (groups.join(counts, "component")
+    counts = groups.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
+    dealt = (groups.join(counts, "hub")
              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "copies", "component", "own",
+             .select("id", "copies", "earlier", "hub", "own",
                      F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
     # The candidates grow with the documents, so they are never broadcast.
-    found = materialize(texts.join(dealt.hint("merge"), "id").groupBy("component", "first", "second")
+    found = materialize(texts.join(dealt.hint("merge"), "id").groupBy("hub", "first", "second")
                         .applyInPandas(_search_block(n, percent), "id long, near long, links long"), "links")
     linked = connected_components(found.where("id <> near"), "id", "near", "link-groups")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
