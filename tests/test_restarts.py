@@ -77,10 +77,12 @@ def test_merge_is_idempotent_and_batch_independent(spark, tiny_dir):
     for buckets, ids in ((4, ordered[:half]), (8, ordered[half:])):
         curated.merge_runs(spark, one_by_one, q, r.where(F.col("load_id").isin(ids)), buckets=buckets)
     a = curated.curated_bars(spark, all_at_once)
-    assert _multiset(a) == _multiset(curated.curated_bars(spark, one_by_one))
+    before = _multiset(a)
+    assert before == _multiset(curated.curated_bars(spark, one_by_one))
     # Merging an early run again changes nothing.
     curated.merge_runs(spark, all_at_once, q, r.where(F.col("load_id") == ordered[0]), buckets=4)
-    assert _multiset(curated.curated_bars(spark, all_at_once)) == _multiset(a)
+    a = curated.curated_bars(spark, all_at_once)
+    assert _multiset(a) == before
     keys = a.select("ticker", "date").distinct().count()
     assert keys == a.count()
 

@@ -53,7 +53,7 @@ def _finish_replacement(spark: SparkSession, table: str) -> None:
     if staging:
         current = spark.table(table)
         staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
-        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        staged.write.insertInto(table, overwrite=True)
         spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{STAGED_PROPERTY}')")
 
 
@@ -109,8 +109,11 @@ def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys:
     if not exists:
         first = newest_rows(batch.withColumn("_src", F.lit(1))).withColumn(
             BUCKET_COLUMN, bucket_of(bucket_key, buckets))
+        # Overwrites replace the partitions they bring, not the table. Spark heeds
+        # this as an option of the table; as one of the insert it does not.
         (first.select(*layout).hint("rebalance", BUCKET_COLUMN).writeTo(table).using("parquet")
-         .tableProperty(BUCKETS_PROPERTY, str(buckets)).partitionedBy(F.col(BUCKET_COLUMN)).create())
+         .option("partitionOverwriteMode", "dynamic").tableProperty(BUCKETS_PROPERTY, str(buckets))
+         .partitionedBy(F.col(BUCKET_COLUMN)).create())
         return
     _finish_replacement(spark, table)
     current = spark.table(table)
