@@ -7,8 +7,10 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from tickhouse import jobs
-from tickhouse.operators import reshape, selection
+from tickhouse.operators import copies, reshape, selection
 from tickhouse.sources.landed import read_table
 
 
@@ -45,3 +47,9 @@ def test_core_paths_stay_in_the_jvm(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
         assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("report", [copies.duplicate_bar_report, copies.restated_bars])
+def test_copy_reports_shuffle_once(spark, tiny_dir, report):
+    plan = _plan(report(read_table(spark, tiny_dir, "quote_loads")))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1

@@ -54,12 +54,12 @@ def test_use_database_resolves_unqualified_names(spark):
     use_database(spark, previous)
 
 
-def test_quarantine_splits_rows_in_one_write(spark, odd_dir):
+def test_quarantine_takes_the_bad_rows_only(spark, odd_dir):
     q = read_table(spark, odd_dir, "quote_loads")
     path = fresh_path(spark, "quarantine")
     quality.quarantine_bars(q, path)
     bad = quality.quarantined(spark, path)
-    ok = quality.passing(spark, path)
+    ok = quality.passing(q)
     bad_rows = bad.select("load_id", "ticker", "trade_date").distinct().count()
-    assert ok.count() + spark.read.parquet(path).where(F.col("status") == "quarantine").count() == q.count()
+    assert ok.count() + spark.read.parquet(path).count() == q.count()
     assert bad_rows > 0 and ok.columns == q.columns

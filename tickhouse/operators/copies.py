@@ -96,9 +96,11 @@ def close_series(quotes: DataFrame) -> DataFrame:
 
 
 def duplicate_bar_report(quotes: DataFrame) -> DataFrame:
-    """Keys stored more than once: copies, distinct runs and exact repeats."""
+    """Keys stored more than once: copies, distinct runs and exact repeats.
+
+    One shuffle by key serves all the aggregations."""
     all_columns = ["load_id", *KEY, *VALUES, "fetched_at"]
-    distinct_rows = quotes.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = quotes.repartition(*KEY).groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = distinct_rows.groupBy(*KEY).agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -111,20 +113,17 @@ def duplicate_bar_report(quotes: DataFrame) -> DataFrame:
 def restated_bars(quotes: DataFrame) -> DataFrame:
     """Bars whose copies carry more than one close or volume: the provider's
     restatements. Only copies with a close take part; adjusted close is not
-    compared and a missing volume is ignored."""
+    compared and a missing volume is ignored. One shuffle by key serves all
+    the aggregations."""
     clean = clean_quotes(quotes).where(F.col("close").isNotNull())
     order = F.struct("fetched_at", "load_id")
-    # Copies are folded per (bar, close, volume) first, so the distinct
-    # counts below see one row per version instead of one per stored copy.
-    versions = clean.groupBy(*KEY, "close", "volume").agg(
-        F.min(order).alias("_first"), F.max(order).alias("_last"))
-    per_key = versions.groupBy(*KEY).agg(
+    per_key = clean.repartition(*KEY).groupBy(*KEY).agg(
         F.countDistinct("close").alias("versions"),
-        F.countDistinct("volume").alias("volumes"),
+        F.min("volume").alias("_least"), F.max("volume").alias("_most"),
         F.min("close").alias("min_close"), F.max("close").alias("max_close"),
-        F.min("_first").load_id.alias("first_load"),
-        F.max("_last").load_id.alias("last_load"))
-    return (per_key.where((F.col("versions") > 1) | (F.col("volumes") > 1))
+        F.min(order).load_id.alias("first_load"),
+        F.max(order).load_id.alias("last_load"))
+    return (per_key.where((F.col("versions") > 1) | (F.col("_least") < F.col("_most")))
             .select(*KEY, "versions", "min_close", "max_close", "first_load", "last_load"))
 
 

@@ -3,7 +3,7 @@
 Correlations of all ticker pairs are a Gram-matrix computation. Tickers are
 hashed into blocks; every return row is sent to the block pairs its block
 takes part in, and each block pair is reduced with matrix products over the
-days it holds. The work per task is bounded by the block size, not by the
+days it holds. There are enough blocks to occupy the session. The work per task is bounded by the block size, not by the
 number of tickers, and no pair of rows is ever materialised.
 """
 
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickhouse.session import materialize
+
 # Tickers per block: each task holds at most two blocks' returns.
 BLOCK_TICKERS = 512
 MIN_COMMON_DAYS = 60
@@ -70,9 +72,12 @@ def return_correlation(returns: DataFrame, min_days: int = MIN_COMMON_DAYS,
                        block_tickers: int = BLOCK_TICKERS) -> DataFrame:
     """Pearson correlation of daily returns for each ticker pair a < b with at
     least ``min_days`` common days; null when a side has zero variance."""
-    rets = returns.where(F.col("ret").isNotNull()).select("ticker", "trade_date", "ret")
+    # Written once: the series is counted first and then sent to its blocks.
+    rets = materialize(returns.where(F.col("ret").isNotNull()).select("ticker", "trade_date", "ret"), "returns")
     n_tickers = rets.select(F.countDistinct("ticker")).first()[0]
-    blocks = max(1, math.ceil(n_tickers / block_tickers))
+    # b blocks make b * (b + 1) / 2 pairs of blocks, each a unit of work.
+    tasks = returns.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(n_tickers / block_tickers), math.ceil((math.sqrt(8 * tasks + 1) - 1) / 2))
     blk = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
     tagged = rets.withColumn("_blk", blk)
     # Each row joins the block pairs (min(b, j), max(b, j)) for every block j.

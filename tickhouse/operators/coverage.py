@@ -164,10 +164,3 @@ def broken_rules(quotes: DataFrame):
     ]
     return F.filter(F.array(*[F.when(chk, F.lit(name)) for chk, name in zip(checks, OHLC_RULES)]),
                     lambda x: x.isNotNull())
-
-
-def ohlc_violations(quotes: DataFrame) -> DataFrame:
-    """Each landed row that breaks a price or volume rule, once per broken
-    rule; repeated stored rows give repeated output rows."""
-    return quotes.select("load_id", "ticker", "trade_date",
-                         F.explode(broken_rules(quotes)).alias("rule"))

@@ -224,10 +224,3 @@ def watchlist_index(returns: DataFrame, runs: DataFrame, salt_rows: int = 64) ->
     running = (Window.partitionBy("watchlist").orderBy("trade_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("level", F.product(1 + F.col("mean_ret")).over(running))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per key (a Spark window group
-    limit keeps only each task's best row before the shuffle)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.cleaning import (clean_symbol, clean_symbol_array, nan_to_null,
+from tickhouse.functions.cleaning import (clean_symbol_array, nan_to_null,
                                           whole_number)
 from tickhouse.functions.dates import format_day, in_window
 from tickhouse.functions.prices import adjust_factor
@@ -114,13 +114,6 @@ def symbol_filter(quotes: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return quotes.where(F.col("ticker").isin(clean_symbols(symbols)))
 
 
-def symbol_filter_by_table(quotes: DataFrame, symbols: DataFrame,
-                           column: str = "symbol") -> DataFrame:
-    """Like :func:`symbol_filter` when the requested list is itself a table."""
-    wanted = symbols.select(clean_symbol(column).alias("ticker")).distinct()
-    return quotes.join(wanted, "ticker", "left_semi")
-
-
 def trailing_period(quotes: DataFrame, as_of: date | str, months: int = 1,
                     day_column: str = "trade_date") -> DataFrame:
     """Bars whose trading day lies in (as_of - months, as_of].

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickhouse import schemas
-from tickhouse.operators.runs import adjusted_run_bars
+from tickhouse.functions.prices import adjusted_bar_columns
+from tickhouse.operators.runs import run_bars
 from tickhouse.sinks.tables import create_database, upsert_partitioned
 
 CURATED_KEYS = ["ticker", "date"]
@@ -21,9 +22,7 @@ def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFra
     For each (ticker, date) the values of the latest run in (started_at,
     load_id) order win, whether runs arrive one by one or in batches;
     merging a run again changes nothing; rows are never deleted."""
-    bars = (adjusted_run_bars(quotes, runs)
-            .join(runs.select("load_id", "started_at"), "load_id")
-            .distinct())
+    bars = run_bars(quotes, runs).select(*adjusted_bar_columns(), "load_id", "started_at")
     upsert_partitioned(spark, table, bars, CURATED_KEYS, CURATED_ORDER, buckets=buckets)
 
 

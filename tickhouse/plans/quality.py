@@ -11,20 +11,16 @@ VIOLATION_SCHEMA = "load_id bigint, ticker string, trade_date date, rule string"
 
 
 def quarantine_bars(quotes: DataFrame, path: str) -> None:
-    """Split landed rows into ``<path>/status=quarantine`` (rows breaking a
-    rule, with the rules broken) and ``<path>/status=pass`` (the rest, as
-    landed, ready for loading) in a single scan and a single write."""
-    tagged = quotes.withColumn("rules", broken_rules(quotes)).withColumn(
-        "status", F.when(F.size("rules") > 0, F.lit("quarantine")).otherwise(F.lit("pass")))
-    tagged.write.partitionBy("status").parquet(path)
+    """Write the landed rows that break a rule, with the rules broken, to a
+    new dataset at ``path``. The others are not copied: see ``passing``."""
+    quotes.withColumn("rules", broken_rules(quotes)).where(F.size("rules") > 0).write.parquet(path)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
     """One row per quarantined row and rule broken, in rule order."""
-    rows = spark.read.parquet(path).where(F.col("status") == "quarantine")
-    return rows.select("load_id", "ticker", "trade_date", F.explode("rules").alias("rule"))
+    return spark.read.parquet(path).select("load_id", "ticker", "trade_date", F.explode("rules").alias("rule"))
 
 
-def passing(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that broke no rule, in the landed layout."""
-    return spark.read.parquet(path).where(F.col("status") == "pass").drop("rules", "status")
+def passing(quotes: DataFrame) -> DataFrame:
+    """The landed rows that break no rule, to load from."""
+    return quotes.where(F.size(broken_rules(quotes)) == 0)
