@@ -11,10 +11,15 @@ anchor, which is the gram of least hash among those within ``length`` bytes.
 Equal strings have equal anchors. One row per anchor stands for all suffixes
 that share it, about one for every 85 bytes at a length of 200. Rows whose
 whole surroundings are equal are settled as one. Only where an anchor is
-repeated in different surroundings are single suffixes ordered further."""
+repeated in different surroundings are suffixes ordered further: by tasks that
+each take a bounded number of surroundings. An anchor with more of them than a
+task takes, such as one in a passage that very many documents share, is first
+split by further digits, the bytes next to the anchor."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -41,10 +46,11 @@ def _least_within(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     """Of a slice: for each anchor its row, the first and last start it stands
-    for (within the row), its gram hash and the hash of its surroundings."""
+    for and its own place (within the row), its gram hash and the hash of its
+    surroundings."""
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < length:
-        return empty, empty, empty, empty, empty
+        return (empty,) * 6
     hashed = RangeHash(data)
     grams = mix(hashed.every(GRAM))
     ordered = grams >> _POSITION_BITS << _POSITION_BITS | np.arange(len(grams), dtype=np.uint64)
@@ -55,30 +61,63 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     at = at[starts]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:] != row[:-1])])[:len(row)])
     if not len(new):
-        return empty, empty, empty, empty, empty
+        return (empty,) * 6
     first, last, at, row = starts[new], starts[np.append(new[1:], len(row)) - 1], at[new], row[new]
-    around = mix(hashed.ranges(first, last + length) + (at - first).astype(np.uint64) * _STEP
-                 + mix((last - first).astype(np.uint64)))
-    return row, first - offsets[row], last - offsets[row], grams[at].view(np.int64), around.view(np.int64)
+    around = _surroundings(hashed, first, last, at, length)
+    return (row, *(x - offsets[row] for x in (first, last, at)), grams[at].view(np.int64), around)
+
+
+def _surroundings(hashed: RangeHash, first: np.ndarray, last: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    return mix(hashed.ranges(first, last + length) + (at - first).astype(np.uint64) * _STEP
+               + mix((last - first).astype(np.uint64))).view(np.int64)
+
+
+def _anchor_rows(batch: pa.RecordBatch, row: np.ndarray, first, last, at, gram, around) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(pa.array(row)), pa.array(first), pa.array(last), pa.array((at - first).astype(np.int32)),
+         pa.array(gram), pa.array(around)], ["id", "first", "last", "ahead", "gram", "around"])
 
 
 def _find_anchors(length: int):
     def run(batches):
         for batch, data, offsets in slices(batches, "text"):
-            row, first, last, gram, around = anchors(data, offsets, length)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(first), pa.array(last), pa.array(gram), pa.array(around)],
-                ["id", "first", "last", "gram", "around"])
+            yield _anchor_rows(batch, *anchors(data, offsets, length))
+    return run
+
+
+def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray]:
+    """The places listed for the rows of a batch, and the row of each."""
+    places = pa.Table.from_batches([batch.select(["places"])])["places"].combine_chunks()
+    return np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())), places.flatten()
+
+
+def _split_anchors(length: int, width: int):
+    """Cut the starts of an anchor into runs of ``width``, by their distance from
+    it. A run's gram is then all that its suffixes have in common."""
+    def run(batches):
+        for batch, data, offsets in slices(batches, "text"):
+            row, flat = _places(batch)
+            first, last, ahead = (flat.field(n).to_numpy().astype(np.int64) for n in ("first", "last", "ahead"))
+            first, last = first + offsets[row], last + offsets[row]
+            at = first + ahead
+            nearest = (at - last) // width
+            runs = ahead // width - nearest + 1
+            part = np.repeat(np.arange(len(row)), runs)
+            near = (nearest[part] + np.arange(len(part)) - np.repeat(np.cumsum(runs) - runs, runs)) * width
+            row, at = row[part], at[part]
+            far = np.minimum(near + width - 1, length - GRAM)
+            first, last = np.maximum(first[part], at - far), np.minimum(last[part], at - near)
+            hashed = RangeHash(data)
+            common = mix(hashed.ranges(at - near, at - far + length) + mix((near * length + width).astype(np.uint64)))
+            yield _anchor_rows(batch, row, *(x - offsets[row] for x in (first, last, at)), common.view(np.int64),
+                               _surroundings(hashed, first, last, at, length))
     return run
 
 
 def _cut_surroundings(length: int):
     def run(batches):
         for batch, data, offsets in slices(batches, "text"):
-            table = pa.Table.from_batches([batch.select(["id", "places"])])
-            places = table["places"].combine_chunks()
-            row = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
-            flat = places.flatten()
+            row, flat = _places(batch)
             first, last = (flat.field(n).to_numpy() for n in ("first", "last"))
             starts = offsets[row] + first
             pieces = [data[a:b].tobytes() for a, b in zip(starts, starts + last - first + length)]
@@ -113,28 +152,47 @@ def _order_suffixes(length: int, passes: int = 4):
     return run
 
 
-def repeated_places(docs: DataFrame, length: int) -> DataFrame:
+def _with_places(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    listed = places.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("places"))
+    return docs.join(listed.hint("merge"), "id")
+
+
+def repeated_places(docs: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(id, start, end)``: byte ranges of ``(id, text)`` made of strings of
     ``length`` bytes that start elsewhere too. Ranges may overlap."""
     id_type = docs.schema["id"].dataType.simpleString()
-    found = materialize(docs.mapInArrow(
-        _find_anchors(length), f"id {id_type}, first long, last long, gram long, around long"), "anchors")
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    open_ = materialize(found.join(repeated, "gram"), "repeated-anchors")
-    kinds = materialize(open_.groupBy("gram", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")), "surroundings")
-    whole = open_.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        "id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-
-    # Grams met in several surroundings: order the suffixes around each of them.
-    mixed = kinds.join(kinds.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1").select("gram"), "gram")
-    buckets = 1 + mixed.count() // BUCKET_ROWS
-    places = (mixed.select("place.*", F.pmod(F.xxhash64("gram"), F.lit(buckets)).cast("int").alias("bucket"))
-              .groupBy("id").agg(F.collect_list(F.struct("first", "last", "bucket")).alias("places")))
-    partly = (docs.join(places.hint("merge"), "id")
+    anchor_type = f"id {id_type}, first long, last long, ahead int, gram long, around long"
+    found, width = docs.mapInArrow(_find_anchors(length), anchor_type), length - GRAM + 1
+    whole, mixed = [], []
+    while True:
+        # What is joined by a frequent gram is written first: adaptive execution
+        # splits a hot key of a join only if no aggregation lies in between.
+        found = materialize(found, "anchors")
+        repeated = materialize(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
+        open_ = materialize(found.join(repeated, "gram"), "repeated-anchors")
+        kinds = materialize(open_.groupBy("gram", "around").agg(
+            F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "ahead")).alias("place")), "surroundings")
+        whole.append(open_.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
+            "id", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
+        # Grams met in several surroundings: order the suffixes around each of them.
+        several = materialize(kinds.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1"), "mixed-grams")
+        places = kinds.join(several, "gram").select("gram", "m", "place.*")
+        many = F.col("m") > bucket_rows // 2
+        mixed.append(places.where(~many))
+        if several.where(many).isEmpty():
+            break
+        # Runs of one start have nothing but what they share, so this ends.
+        width = -(-width // 4)
+        found = _with_places(docs, places.where(many), "first", "last", "ahead").mapInArrow(
+            _split_anchors(length, width), anchor_type)
+
+    mixed = reduce(DataFrame.unionByName, mixed)
+    buckets = 1 + mixed.count() // bucket_rows
+    bucket = F.pmod(F.xxhash64("gram"), F.lit(buckets)).cast("int")
+    partly = (_with_places(docs, mixed.withColumn("bucket", bucket), "first", "last", "bucket")
               .mapInArrow(_cut_surroundings(length), f"id {id_type}, bucket int, first long, bytes binary")
               .groupBy("bucket").applyInArrow(_order_suffixes(length), f"id {id_type}, start long, end long"))
-    return whole.unionByName(partly)
+    return reduce(DataFrame.unionByName, whole, partly)
 
 
 def _cut_out(batches):
@@ -156,18 +214,20 @@ def _cut_out(batches):
              pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
+                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(id_col, n_bytes, n_removed, n_spans, kept)`` per document.
 
     Every byte is removed that lies in a string of ``length`` bytes (at least
     64) which also starts anywhere else, in the same document or another; all
     occurrences go. ``kept`` holds the remaining UTF-8 bytes, ``n_spans`` counts
-    the maximal runs removed. A null text is empty. Ids must be unique. Other
-    columns are not read."""
+    the maximal runs removed. A task orders the suffixes of about ``bucket_rows``
+    places; the result does not depend on it. A null text is empty. Ids must be
+    unique. Other columns are not read."""
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = (repeated_places(texts, length).groupBy("id")
+    spans = (repeated_places(texts, length, bucket_rows).groupBy("id")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     id_type = texts.schema["id"].dataType.simpleString()
     return (texts.join(spans.hint("merge"), "id", "left")
