@@ -13,6 +13,7 @@ from tickhouse.operators.copies import latest_bars
 from tickhouse.operators.runs import adjusted_run_bars
 from tickhouse.plans import curated, ingest
 from tickhouse.session import fresh_path
+from tickhouse.sinks.datasets import read_partitioned
 from tickhouse.sinks.tables import create_database
 from tickhouse.sources.landed import read_table
 from tickhouse.streaming import quotes as streams
@@ -117,8 +118,13 @@ def test_stream_ingest_and_dedupe_across_restart(spark, tiny_dir):
     got = spark.read.schema(schemas.DAILY_PRICES_WITH_LOAD).parquet(out)
     from tickhouse.functions.prices import adjusted_bar_columns
     assert _multiset(got) == _multiset(q.select(*adjusted_bar_columns(), "load_id"), got.columns)
-    d = spark.read.schema(schemas.QUOTE_LOADS).parquet(dedup)
-    assert _multiset(d) == _multiset(q.distinct(), d.columns)
+    files = spark.read.parquet(out).select("ticker", F.input_file_name()).distinct().groupBy("ticker").count()
+    assert files.where("count > 2").isEmpty()  # one of each micro-batch
+    # Without its progress the stream takes everything in again, and adds nothing.
+    for _ in range(2):
+        d = read_partitioned(spark, dedup, schemas.QUOTE_LOADS)
+        assert _multiset(d) == _multiset(q.distinct(), d.columns)
+        streams.start_stream_dedupe(streams.quote_stream(spark, landing), dedup, dedup + "-new").awaitTermination()
 
 
 def test_streaming_latest_and_hourly_across_restart(spark, tiny_dir):

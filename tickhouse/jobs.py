@@ -477,4 +477,4 @@ def streaming_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed row once, from the quote stream."""
     path = fresh_path(spark, "stream-dedupe")
     streams.start_stream_dedupe(_stream(spark, data_dir), path, path + "-checkpoint").awaitTermination()
-    return spark.read.schema(schemas.QUOTE_LOADS).parquet(path)
+    return read_partitioned(spark, path, schemas.QUOTE_LOADS)

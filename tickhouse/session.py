@@ -18,7 +18,7 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state (newest bar per key, rows already seen) grows with the
+    # Streaming state (the newest copy of every bar) grows with the
     # data: keep it in RocksDB on local disk, checkpointed by changelog.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

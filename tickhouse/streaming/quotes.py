@@ -9,6 +9,8 @@ idempotently per micro-batch (a replayed batch rewrites the same output).
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +63,11 @@ def _trigger(writer, trigger: dict | None):
 def start_stream_ingest(stream: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Adjust each arriving bar and append it, with its load_id, to the
-    ticker-partitioned dataset at ``path`` exactly once."""
-    bars = stream.select(*adjusted_bar_columns(), "load_id")
+    ticker-partitioned dataset at ``path`` exactly once.
+
+    A micro-batch is grouped by ticker first, so it adds few files per ticker
+    instead of one from every task."""
+    bars = stream.select(*adjusted_bar_columns(), "load_id").hint("rebalance", "ticker")
     writer = (bars.writeStream.format("parquet").partitionBy("ticker")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start(path)
@@ -73,11 +78,24 @@ def start_stream_dedupe(stream: DataFrame, path: str, checkpoint: str,
     """Pass each distinct landed row once: a row equal in every column to an
     earlier-arrived row (null equal to null, NaN equal to NaN) is dropped.
 
-    The set of rows seen is kept in the checkpointed state store."""
-    distinct = stream.dropDuplicates()
-    writer = (distinct.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start(path)
+    The rows passed so far are the dataset at ``path`` itself. Equal rows were
+    fetched at the same time, so a micro-batch is compared with its own span of
+    fetch times only, which the statistics in the files narrow down; a late row
+    widens the span. A batch that is replayed after a stop finds what it had
+    written and adds the rest."""
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("append").parquet(path)
+
+    def append_new(batch: DataFrame, _epoch: int) -> None:
+        first, last = batch.agg(*(F.unix_micros(f("fetched_at")) for f in (F.min, F.max))).first()
+        fetched = F.col("fetched_at")
+        passed = batch.sparkSession.read.schema(batch.schema).parquet(path).where(
+            fetched.isNull() | fetched.between(*(F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last))))
+        same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"passed.{c}")) for c in batch.columns))
+        (batch.dropDuplicates().alias("new").join(passed.alias("passed"), same, "left_anti")
+         .write.mode("append").parquet(path))
+
+    writer = stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def start_latest_bars(stream: DataFrame, table: str, checkpoint: str,
