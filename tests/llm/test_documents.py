@@ -46,6 +46,17 @@ def test_quality_counts(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_text_without_common_words_is_rejected(spark):
+    rng = random.Random(4)
+    other = ["".join(rng.choice("aeiourstn") for _ in range(5)) for _ in range(400)]
+    common = quality_rules.COMMON_WORDS["en"]
+    texts = [" ".join(rng.choice(common if rng.random() < 0.35 else other) for _ in range(200)) for _ in range(20)]
+    # A menu: as long as the prose, with two common words; and one too short to judge.
+    texts += [" ".join([*rng.sample(other, 198), "the", "of"]), " ".join(rng.sample(other, 40))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality_rules.judge_quality(docs).where("not kept").collect()] == [20]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     texts = ["PassWord = 'abcdefgh12'", "été token:short", "AKIA" + "Z9" * 8, "x" + "0af9" * 9, None, "",

@@ -58,16 +58,16 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  max_character_distance: float = 0.25, max_word_distance: float = 0.6, min_words: int = 50,
-                  min_common_words: int = 30) -> DataFrame:
+                  max_character_distance: float = 0.25, max_word_distance: float = 0.28, min_words: int = 50) -> DataFrame:
     """One row per document: counts, distances and the verdict ``kept``.
 
     The reference of a language is the mean shares over all its documents that
     pass the base rules. A document fails if it has fewer than 10 words, if
     over a fifth of its words lie in repeated five-word runs, or if a distance
-    from its language's reference is above its limit. Distances are judged from
-    ``min_words`` words, that of common words from ``min_common_words`` of them;
-    shorter documents keep the base verdict. Documents of a null or unlisted
+    from its language's reference is above its limit. The word distance compares
+    the shares of each common word and of all other words, so a text without
+    common words is far from any prose. Distances are judged from ``min_words``
+    words; shorter documents keep the base verdict. Documents of a null or unlisted
     language are compared by characters among themselves. A null text has no
     words. Rows that share an id are judged one by one; other columns are not
     read."""
@@ -98,7 +98,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         _shares(F.array(*(x.cast("double") for x in (
             F.col("lower"), F.col("upper"), F.col("digits"), F.col("accented"), F.col("n_symbols"), other,
             F.col("n_chars") - F.col("word_chars"))))).alias("characters"),
-        F.aggregate("common", F.lit(0.0), lambda n, x: n + x).alias("n_common"), _shares(F.col("common")).alias("common"))
+        F.aggregate("common", F.lit(0.0), lambda n, x: n + x).alias("n_common"), "common")
+    counted = counted.withColumn("common", _shares(F.concat(F.array(F.col("n_words") - F.col("n_common")), "common")))
     counted = materialize(counted, "quality-counts")
 
     def mean_shares(column: str, size: int) -> Column:
@@ -107,10 +108,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     judged = (F.col("n_words") >= min_words) & ~F.col("base_failed")
     reference = (counted.where(judged).groupBy("lang")
                  .agg(mean_shares("characters", 7).alias("ref_characters"),
-                      mean_shares("common", max(map(len, COMMON_WORDS.values()))).alias("ref_common")))
-    far = (F.col("n_words") >= min_words) & (
-        (F.col("character_distance") > max_character_distance)
-        | ((F.col("n_common") >= min_common_words) & (F.col("word_distance") > max_word_distance)))
+                      mean_shares("common", 1 + max(map(len, COMMON_WORDS.values()))).alias("ref_common")))
+    far = (F.col("n_words") >= min_words) & ((F.col("character_distance") > max_character_distance)
+                                             | (F.col("word_distance") > max_word_distance))
     return (counted.alias("d").join(reference.alias("r"), F.col("d.lang").eqNullSafe(F.col("r.lang")), "left")
             .withColumns({"character_distance": jensen_shannon(F.col("characters"), F.col("ref_characters")),
                           "word_distance": jensen_shannon(F.col("common"), F.col("ref_common"))})
