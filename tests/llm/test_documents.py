@@ -72,6 +72,22 @@ def test_secrets(spark):
     assert secret_scan.required_trigrams("[0-9a-f]+") == []
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random letters in the form of real ones.
+    rng = random.Random(6)
+    body = ["".join(rng.choice("ABCDEFghijkl0123+/") for _ in range(n)) for n in (64, 64, 64, 21)] + ["x9Q="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *fields, *body, end]), "\\n".join([begin, *body, end]),
+            "\n".join(["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1 (any)", "", *body, "=aBcD",
+                       "-----END PGP PRIVATE KEY BLOCK-----"]),
+            "\n".join([begin, *body]), "\n".join([begin, *fields, *body]), " ".join([begin, *body]), "\\n".join([begin, *body])]
+    docs = spark.createDataFrame([(i, f"été {key}\nThe text goes on.") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).select("doc_id", secret_scan.redacted(F.col("text"), F.col("spans")).alias("clean"))
+    assert {r.doc_id: r.clean for r in found.collect()} == {
+        i: "été <private_key>\nThe text goes on." for i in range(len(keys))}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "b", "Z", None])) for i in range(3000)] + [(-1, None, "a")]

@@ -28,11 +28,22 @@ class Rule:
     min_length: int = 0
 
 
+# A private key is all from its BEGIN to its END line, however it is wrapped. If
+# END is missing, it is the header fields and the base64 body: long pieces, then
+# up to two short ones (the last line and a checksum) that are no plain words.
+_GAP = r"(?:\\[nrt]|[\s\"'\\>#*,;|])+"
+_SHORT = r"(?:[A-Za-z]*[0-9+/=][A-Za-z0-9+/=]*|(?<=[\nn])[A-Za-z]+(?=\s*?(?:[\n\\\"']|\Z)))"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info): [^\s\\]+|(?:Version|Comment|Hash|Charset|MessageID): [^\n\\]*))*"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{20,}})*(?:{_GAP}{_SHORT}){{0,2}})")
+
 RULES = [
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]+", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
