@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 
 from tickhouse.plans import quality
 from tickhouse.plans.warehouse import load_table
+from tickhouse.schemas import EMPLOYEES
 from tickhouse.session import fresh_path
 from tickhouse.sinks.tables import create_database, overwrite_table, scan_table, use_database
-from tickhouse.sources.landed import literal_rows, read_table
+from tickhouse.sources.landed import literal_rows, read_table, task_rows
 
 
 def _rows(df):
     return sorted(repr(tuple(r)) for r in df.collect())
 
 
+def test_tuples_become_the_same_table_here_and_in_tasks(spark):
+    # Names and teams are made up for the test.
+    rows = [("Ann  Lée", " ops", 1 << 40), ("Bo", None, None), ("Bo", None, None)]
+    few = literal_rows(spark, rows)
+    many = task_rows(spark.range(4, numPartitions=4), lambda batch: rows * batch.num_rows, EMPLOYEES)
+    assert few.schema == many.schema == EMPLOYEES
+    assert _rows(few) == sorted(map(repr, rows)) and _rows(many) == sorted(map(repr, rows * 4))
+
+
 def test_load_twice_keeps_one_copy_and_exact_values(spark, odd_dir):
     employees = read_table(spark, odd_dir, "employees")
     db = f"wh_{uuid.uuid4().hex[:8]}"

@@ -7,11 +7,13 @@ filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickhouse import schemas
 from tickhouse.functions.cleaning import nan_to_null, whole_number
@@ -66,3 +68,17 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence],
     if schema is None:
         return spark.createDataFrame(list(rows), schema=list(names))
     return spark.createDataFrame(list(rows), schema=schema)
+
+
+def task_rows(source: DataFrame, make_rows: Callable[[pa.RecordBatch], Iterable[Sequence]],
+              schema: T.StructType) -> DataFrame:
+    """A table from tuples that ``make_rows`` returns for each batch of ``source``.
+
+    Unlike ``literal_rows`` the tuples are made and typed in tasks, so there
+    may be more of them than one process can hold."""
+    names, typed = schema.fieldNames(), to_arrow_schema(schema)
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in make_rows(batch)], schema=typed)
+    return source.mapInArrow(run, schema)
