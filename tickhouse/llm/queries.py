@@ -4,10 +4,12 @@ Each applies one operator to a whole table and returns its full result."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tickhouse.llm import (decontaminate, jaccard_join, mixing, quality_classifier, quality_rules, repeated_spans,
-                            secret_scan)
+from tickhouse.llm import (decontaminate, jaccard_join, lexical_search, mixing, quality_classifier, quality_rules,
+                            repeated_spans, repeated_windows, secret_scan, vector_codes)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,25 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     elsewhere too, as lengths and a digest."""
     return repeated_spans.remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of 35 words that occur
+    elsewhere too, as counts and a digest."""
+    return repeated_windows.remove_repeated_windows(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return lexical_search.search(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 one-byte codes, with its error and a digest of the
+    codebooks."""
+    coded, books = vector_codes.compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.error_by_label(coded).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -45,12 +45,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of any byte ranges of a buffer, in constant time each."""
+    """64-bit hashes of any ranges of bytes or of 64-bit values, in constant time each."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
         self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * power_table(_BASE, n), out=self._sums[1:])
+        np.cumsum(values * power_table(_BASE, n), out=self._sums[1:])
         self._shift = power_table(_INVERSE, n + 1)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -98,3 +99,53 @@ def words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple
     ends[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(begins)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, read in blocks: memory stays small however
+    long a word is."""
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for low in range(0, len(data), SLICE_BYTES):
+        high = min(low + SLICE_BYTES, len(data))
+        a, b = np.searchsorted(ends, low, side="right"), np.searchsorted(starts, high)
+        if a < b:
+            part = RangeHash(data[low:high]).ranges(np.maximum(starts[a:b], low) - low, np.minimum(ends[a:b], high) - low)
+            if starts[a] < low:
+                part[:1] *= np.uint64(pow(_BASE, int(low - starts[a]), 1 << 64))
+            hashes[a:b] += part
+    return mix(hashes)
+
+
+def _cut_long(data: np.ndarray, separator: np.ndarray, overlap: int, max_bytes: int) -> Iterator[tuple[int, int]]:
+    at = 0
+    while at + max_bytes < len(data):
+        cut, width = at + max_bytes, 4096
+        while True:
+            inside = ~separator[data[cut - 1:cut + width]]
+            begins = np.flatnonzero(inside[1:] & ~inside[:-1])
+            if len(begins) > overlap or cut + width >= len(data):
+                break
+            width *= 4
+        yield at, int(cut + begins[overlap]) if len(begins) > overlap else len(data)
+        if not len(begins):
+            return
+        at = int(cut + begins[0])
+    yield at, len(data)
+
+
+def pieces(column: pa.Array, separator: np.ndarray, overlap: int = 0,
+           max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Cut a column of texts into ``(first row, bytes, row offsets, base)`` of
+    about ``max_bytes`` each. A longer text comes in several pieces, cut before
+    a word; ``base`` is where in its text a piece begins. Each piece repeats the
+    first ``overlap`` words of the next, so every run of ``overlap + 1`` words
+    lies in exactly one piece. A null text counts as empty."""
+    batch = pa.RecordBatch.from_arrays([column], ["text"])
+    row = 0
+    for part, data, offsets in slices(iter([batch]), "text", max_bytes):
+        if len(data) <= max_bytes:
+            yield row, data, offsets, 0
+        else:
+            for low, high in _cut_long(data, separator, overlap, max_bytes):
+                yield row, data[low:high], np.array([0, high - low]), low
+        row += part.num_rows
