@@ -182,8 +182,8 @@ def test_outcomes_and_empty_loads(spark):
         ("saved", 2, 2, 1, ["GONE"])
     assert (got[2].status, got[2].rows) == ("nothing_to_save", 0)
     assert (got[3].status, got[3].rows, got[3].requested_count) == ("no_data", 0, 0)
-    assert got[4].status == "no_data"
     guard = {r.load_id: r.reason for r in empty_loads(q, r).collect()}
+    assert guard == {i: run.status for i, run in got.items() if run.status != "saved"}
     assert guard == {2: "nothing_to_save", 3: "no_data", 4: "nothing_to_save"}
 
 

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def utc_midnight(day: str) -> Column:
+    """The start of a day given as yyyy-MM-dd in UTC, whatever the session's
+    time zone."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+
+
 def format_day(c: Column | str) -> Column:
     """A date as zero-padded yyyy-MM-dd text with no time part."""
     c = F.col(c) if isinstance(c, str) else c

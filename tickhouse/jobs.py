@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.operators import (copies, correlation, coverage, indicators, reshape, returns,
                                  runs as run_ops, selection, sketches, staff)
-from tickhouse.plans import curated, ingest, quality, warehouse
+from tickhouse.plans import compaction, curated, ingest, quality, warehouse
+from tickhouse.functions.dates import utc_midnight
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.session import fresh_path
 from tickhouse.sinks.datasets import read_partitioned
@@ -220,16 +221,31 @@ def quote_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_loaded(spark, path).drop("batch")
 
 
-def incremental_quote_load(spark: SparkSession, data_dir: str,
-                           cutoffs: tuple[str, ...] = ("2024-01-01", "2024-07-01")) -> DataFrame:
-    """The dataset after one load per cut-off date, each seeing only the runs
-    started before it, and a last load of everything else."""
+def _load_in_calls(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...]) -> str:
+    """One load per cut-off date, each seeing only the runs started before it
+    (00:00 UTC), and a last load of everything else; returns the dataset's path."""
     path = fresh_path(spark, "daily-prices-incremental")
     quotes, runs = _quotes(spark, data_dir), _runs(spark, data_dir)
-    for cutoff in cutoffs:
-        ingest.load_new_runs(quotes, runs.where(F.col("started_at") < F.lit(cutoff).cast("timestamp")), path)
-    ingest.load_new_runs(quotes, runs, path)
-    return ingest.read_loaded(spark, path)
+    seen = [runs.where(F.col("started_at") < utc_midnight(cutoff)) for cutoff in cutoffs]
+    for call, known in enumerate([*seen, runs], 1):
+        ingest.load_new_runs(quotes, known, path, batch=call)
+    return path
+
+
+def incremental_quote_load(spark: SparkSession, data_dir: str,
+                           cutoffs: tuple[str, ...] = ("2024-01-01", "2024-07-01")) -> DataFrame:
+    """The dataset after a load at each cut-off date and a last one of the rest."""
+    return ingest.read_loaded(spark, _load_in_calls(spark, data_dir, cutoffs))
+
+
+def compact_quote_dataset(spark: SparkSession, data_dir: str,
+                          cutoffs: tuple[str, ...] = ("2024-01-01", "2024-07-01"),
+                          target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """What each ticker holds, and in how many files, after the small files of
+    several loads were merged."""
+    path = _load_in_calls(spark, data_dir, cutoffs)
+    compaction.compact(spark, path, target_bytes)
+    return compaction.stored_tickers(spark, path)
 
 
 def quote_head(spark: SparkSession, data_dir: str) -> DataFrame:

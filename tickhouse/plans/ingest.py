@@ -21,7 +21,7 @@ from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.operators.reshape import classify_symbols, wide_to_long
 from tickhouse.operators.runs import adjusted_run_bars, load_outcomes, run_bars
-from tickhouse.sinks.datasets import COMMIT_SUFFIX, append_partitioned, read_partitioned
+from tickhouse.sinks.datasets import COMMIT_SUFFIX, append_partitioned, newest_file_list, read_partitioned
 
 # Long adjusted bars of the newest wide frame, in plain SQL (DuckDB dialect),
 # for the fixed six-symbol watchlist whose 048120 group lacks volume.
@@ -129,10 +129,11 @@ def committed_loads(spark: SparkSession, path: str) -> DataFrame:
         return spark.range(0).selectExpr("CAST(NULL AS string) AS folder", "id AS load_id")
 
 
-def load_new_runs(quotes: DataFrame, runs: DataFrame, path: str) -> int:
+def load_new_runs(quotes: DataFrame, runs: DataFrame, path: str, batch: int | None = None) -> int:
     """Append the rows of every run that no completed load into ``path`` has.
 
-    Returns the number of the new batch, or 0 when there was nothing new. A
+    Returns the number of the new batch, or 0 when there was nothing new. It is
+    ``batch`` where the caller counts its calls, else one more than the last. A
     batch is written to a folder of its own, partitioned by ticker, and counts
     from the moment its list of runs is stored beside it in one file. A load
     that was stopped before is never read, so calling this again loads its runs
@@ -141,30 +142,47 @@ def load_new_runs(quotes: DataFrame, runs: DataFrame, path: str) -> int:
     spark = quotes.sparkSession
     loaded = committed_loads(spark, path)
     new = adjusted_run_bars(quotes, runs.join(loaded.select("load_id"), "load_id", "left_anti"))
-    last = loaded.agg(F.max(batch_number(F.col("folder")))).first()[0] or 0
-    folder = f"batch={last + 1}-{uuid.uuid4().hex[:12]}"
+    if batch is None:
+        batch = (loaded.agg(F.max(batch_number(F.col("folder")))).first()[0] or 0) + 1
+    folder = f"batch={batch}-{uuid.uuid4().hex[:12]}"
     new.hint("rebalance", "ticker").write.partitionBy("ticker").parquet(f"{path}/{folder}")
     written = spark.read.schema("load_id bigint").parquet(f"{path}/{folder}").distinct()
     if written.isEmpty():
         return 0
     (written.select(F.lit(folder).alias("folder"), "load_id").coalesce(1)
      .write.parquet(f"{path}/{folder}{COMMIT_SUFFIX}"))
-    return last + 1
+    return batch
 
 
 def batch_number(folder: Column) -> Column:
     """The batch that a folder such as ``batch=3-0123456789ab`` holds."""
-    return F.regexp_extract(folder, r"^(?:batch=)?(\d+)-", 1).cast("int")
+    return F.regexp_extract(folder, r"^(?:batch=)?(\d+)-", 1).try_cast("int")
+
+
+def read_files(spark: SparkSession, path: str, places: list[str]) -> DataFrame:
+    """Rows of folders or files below ``path``, with the ``batch`` that appended
+    them: merged files keep it in a column, the others in their folder's name."""
+    schema = T.StructType([*schemas.DAILY_PRICES_WITH_LOAD.fields, T.StructField("loaded_in", T.IntegerType()),
+                           T.StructField("batch", T.StringType())])
+    if places:
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{p}" for p in places))
+    else:
+        rows = spark.createDataFrame([], schema)
+    return rows.withColumn("batch", F.coalesce("loaded_in", batch_number(F.col("batch")))).drop("loaded_in")
+
+
+def loaded_places(spark: SparkSession, path: str) -> list[str]:
+    """What holds the rows of completed loads: the files of the newest file list
+    and the folders of loads that came after it."""
+    listed = newest_file_list(spark, path).collect()
+    covered = {r.folder for r in listed if r.file is None}
+    folders = committed_loads(spark, path).select("folder").distinct().collect()
+    return sorted({r.folder for r in folders} - covered) + sorted(r.file for r in listed if r.file)
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     """All rows of completed loads, with the ``batch`` that appended them."""
-    folders = [r.folder for r in committed_loads(spark, path).select("folder").distinct().collect()]
-    schema = T.StructType([*schemas.DAILY_PRICES_WITH_LOAD.fields, T.StructField("batch", T.StringType())])
-    if not folders:
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{f}" for f in folders))
-    return rows.select(*schemas.DAILY_PRICES_WITH_LOAD.names, batch_number(F.col("batch")).alias("batch"))
+    return read_files(spark, path, loaded_places(spark, path)).select(*schemas.DAILY_PRICES_WITH_LOAD.names, "batch")
 
 
 def read_replayed(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ symbol's partition over several tasks instead of one.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -72,3 +73,33 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
             raise
         return []
     return sorted({r.folder for r in rows})
+
+
+FILE_LIST = "version int, folder string, file string"
+
+
+def newest_file_list(spark: SparkSession, path: str) -> DataFrame:
+    """``(folder, file)`` of the newest file list below ``path``: the files that
+    hold rows, and (without a file) the folders that they stand for."""
+    try:
+        lists = spark.read.schema(FILE_LIST).parquet(f"{path}/files=*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "folder string, file string")
+    newest = lists.agg(F.max("version")).first()[0]
+    return lists.where(F.col("version") == F.lit(newest)).select("folder", "file")
+
+
+def store_file_list(spark: SparkSession, path: str, folders: list[str], files: list[str]) -> None:
+    """Make ``files`` all that readers see of ``folders``. The list is one file,
+    so readers have either the old files or the new ones, never a mixture."""
+    try:
+        last = spark.read.schema(FILE_LIST).parquet(f"{path}/files=*").agg(F.max("version")).first()[0] or 0
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = 0
+    rows = [(last + 1, f, None) for f in folders] + [(last + 1, None, f) for f in files]
+    (spark.createDataFrame(rows, FILE_LIST).coalesce(1)
+     .write.parquet(f"{path}/files={last + 1}-{uuid.uuid4().hex[:12]}"))
