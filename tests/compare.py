@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["quote_loads", "fetch_runs", "wide_quotes", "listings", "corporate_actions", "employees"]
+TABLES = ["quote_loads", "fetch_runs", "wide_quotes", "listings", "corporate_actions", "employees", "fx_rates"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

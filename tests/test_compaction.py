@@ -46,7 +46,7 @@ def test_one_file_for_each_ticker(spark):
 def test_small_target_never_adds_files(spark):
     path = _loaded(spark)
     before = _rows(spark, path)
-    largest = max(r.bytes for r in compaction._file_sizes(ingest.read_files(spark, path, ingest.loaded_places(spark, path))).collect())
+    largest = max(r.bytes for r in compaction.stored_files(ingest.read_files(spark, path, ingest.loaded_places(spark, path))).collect())
     compaction.compact(spark, path, 2 * largest + 10)
     assert all(r.files <= 2 for r in compaction.stored_tickers(spark, path).collect()) and _rows(spark, path) == before
     assert compaction.compact(spark, path, 1) == 0
@@ -60,7 +60,7 @@ def test_stopped_compaction_changes_nothing(spark, monkeypatch, stopped):
     def stop(*_):
         raise KeyboardInterrupt
     with monkeypatch.context() as patch:
-        patch.setattr(compaction, "store_file_list" if stopped == "store_file_list" else "_file_sizes", stop)
+        patch.setattr(compaction, "store_file_list" if stopped == "store_file_list" else "stored_files", stop)
         with pytest.raises(KeyboardInterrupt):
             compaction.compact(spark, path)
     assert _rows(spark, path) == before

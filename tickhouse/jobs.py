@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse import schemas
-from tickhouse.operators import (copies, correlation, coverage, indicators, reshape, returns,
-                                 runs as run_ops, selection, sketches, staff)
-from tickhouse.plans import compaction, curated, ingest, quality, warehouse
+from tickhouse.operators import (copies, correlation, coverage, currencies, forecasts, indicators, performance,
+                                 reconciliation, reshape, returns, runs as run_ops, selection, sketches, staff,
+                                 versions)
+from tickhouse.plans import compaction, curated, history, ingest, quality, warehouse
 from tickhouse.functions.dates import utc_midnight
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.session import fresh_path
@@ -458,6 +459,56 @@ def ma_crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.ma_crossover_backtest(_history(spark, data_dir))
 
 
+def readjusted_history_refresh(spark: SparkSession, data_dir: str,
+                               cutoffs: tuple[str, ...] = ("2024-01-01", "2024-07-01")) -> DataFrame:
+    """The stored history after a refresh at each cut-off date, which sees only
+    what had landed or been announced before, and a last one of everything."""
+    path = fresh_path(spark, "price-history")
+    quotes, actions = _quotes(spark, data_dir), _actions(spark, data_dir)
+    seen = [(quotes.where(F.col("fetched_at") < utc_midnight(day)), actions.where(F.col("announced_at") < utc_midnight(day)))
+            for day in cutoffs]
+    for call, known in enumerate([*seen, (quotes, actions)], 1):
+        history.refresh_history(*known, path, call)
+    return history.stored_history(spark, path)
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising and falling tickers and new 52-week highs and lows per day."""
+    return performance.market_breadth(_history(spark, data_dir))
+
+
+def trailing_performance(spark: SparkSession, data_dir: str, periods: tuple[str, ...] = performance.PERIODS,
+                         as_of: str | None = None) -> DataFrame:
+    """Each ticker's total return over trailing periods such as 2mo or ytd."""
+    return performance.trailing_performance(_history(spark, data_dir), periods, as_of)
+
+
+def momentum_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly results of holding the tenth of tickers with most momentum."""
+    return performance.momentum_portfolio(_history(spark, data_dir))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Forecasts of each ticker's volatility over the next twenty days."""
+    return forecasts.volatility_forecast(_returns(spark, data_dir), cutoff)
+
+
+def currency_normalized_dollar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's traded value in its own currency and in US dollars."""
+    return currencies.dollar_values(_quotes(spark, data_dir), read_table(spark, data_dir, "listings"),
+                                    read_table(spark, data_dir, "fx_rates"))
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar, with the time it was current."""
+    return versions.bar_versions(_quotes(spark, data_dir))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the wide frame and the landed bars agree, differ or lack a bar."""
+    return reconciliation.feed_reconciliation(_wide(spark, data_dir), _quotes(spark, data_dir))
+
+
 # Streams ----------------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.operators.runs import RUN_BARS_SQL
 from tickhouse.plans.ingest import committed_loads, loaded_places, read_files
-from tickhouse.sinks.datasets import store_file_list
+from tickhouse.sinks.datasets import store_file_list, stored_files
 
 TARGET_BYTES = 128 << 20
 
@@ -29,13 +29,6 @@ SELECT ticker, count(*) AS rows, count(DISTINCT load_id) AS runs, min(date) AS f
 FROM ab GROUP BY ticker"""
 
 
-def _file_sizes(rows: DataFrame) -> DataFrame:
-    """``(ticker, file, bytes)`` of the files that rows were read from; ``file``
-    is relative to the dataset: folder, partition and name."""
-    place = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+/[^/]+)$", 1)
-    return rows.select("ticker", place.alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
-
-
 def files_to_merge(files: DataFrame, target_bytes: int) -> DataFrame:
     """``(ticker, file, bytes, pieces)``: the files worth rewriting, and how many
     should take their place.
@@ -62,7 +55,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
         live = loaded_places(spark, path)
         if not live:
             return replaced
-        files = _file_sizes(read_files(spark, path, live))
+        files = stored_files(read_files(spark, path, live))
         merge = files_to_merge(files, target_bytes).collect()
         if not merge:
             return replaced
@@ -78,7 +71,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
          .select(*schemas.DAILY_PRICES_WITH_LOAD.names, F.col("batch").alias("loaded_in"))
          .write.partitionBy("ticker").parquet(f"{path}/{folder}"))
         kept = {unquote(r.file) for r in files.select("file").collect()} - old
-        new = {unquote(r.file) for r in _file_sizes(read_files(spark, path, [folder])).collect()}
+        new = {unquote(r.file) for r in stored_files(read_files(spark, path, [folder])).collect()}
         folders = [r.folder for r in committed_loads(spark, path).select("folder").distinct().collect()]
         store_file_list(spark, path, folders, sorted(kept | new))
         replaced += len(old)
