@@ -78,8 +78,8 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
 def stored_files(rows: DataFrame) -> DataFrame:
     """``(ticker, file, bytes)`` of the files that rows are read from; ``file``
     is relative to the dataset: folder, partition and name, as in its URL."""
-    place = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+/[^/]+)$", 1)
-    return rows.select("ticker", place.alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    files = rows.select("ticker", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    return files.withColumn("file", F.substring_index("file", "/", -3))
 
 
 FILE_LIST = "version int, folder string, file string"
