@@ -1,5 +1,6 @@
 """Chats, quality rules, secrets, mixing, lists, token files and the classifier."""
 
+import hashlib
 import json
 import random
 import re
@@ -30,6 +31,25 @@ def test_chats_read_back(spark):
     assert all(rows[i].layout is None and rows[i].formatted is None for i in (2, 3, 4))
 
 
+def test_chat_digests(spark):
+    said = ["Hi <|im_end|>\n", "été\n", "", "<|im_start|>assistant"]
+    turns = {1: [("user", said[0]), ("assistant", said[1]), ("tool", said[2]), ("assistant", said[3])], 2: [("user", "x")]}
+    records = [(i, json.dumps({"messages": [{"role": r, "content": t} for r, t in t_]})) for i, t_ in turns.items()]
+    found = chat_format.chat_digest(chat_format.format_chats(spark.createDataFrame(records, "conv_id long, record string"))).collect()
+    for r in found:
+        loss = "".join(t for role, t in turns[r.conv_id] if role == "assistant")
+        every = "".join(f"{role}\n{t}\n" for role, t in turns[r.conv_id])
+        assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (
+            len(turns[r.conv_id]), hashlib.sha256(every.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert len(found) == 2
+
+
+def test_a_very_long_turn(spark):
+    record = F.concat(F.lit('{"prompt":"a","completion":"'), F.repeat(F.lit("b"), 21_000_000), F.lit('"}'))
+    long = chat_format.format_chats(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record")))
+    assert [tuple(r) for r in long.select("layout", F.length("formatted") > 21_000_000).collect()] == [("prompt", True)]
+
+
 def test_quality_counts(spark):
     docs, texts = made_up(spark)
     for r in quality_rules.judge_quality(docs).collect():
@@ -72,6 +92,20 @@ def test_secrets(spark):
     assert secret_scan.required_trigrams("[0-9a-f]+") == []
 
 
+def test_secrets_against_a_plain_scan(spark):
+    # Made-up credentials, and other words around them.
+    rng = random.Random(11)
+    parts = ["token=", "Secret: '", "api_key", "AKIA" + "Z9" * 8, "ghp_", "0af9" * 8, "Zz9_" * 10, "AIza", "npm_", "glpat-", "://user:pa55word@host", " ", "\n",
+             "to\u212aen=abcdefgh12", "\u017fecret=abcdefgh12", "été ", "eyJ" + "a1" * 8 + ".", "SG."]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(400)] + ["to\u212aen=abcdefgh12 api"]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spans_col="held")
+    want = {i: sorted((m.start(), k, m.end()) for k, rule in enumerate(secret_scan.RULES) for m in re.finditer(rule.pattern, text)
+                      if m.end(rule.group) - m.start(rule.group) >= rule.min_length) for i, text in enumerate(texts)}
+    assert {r.doc_id: [tuple(s) for s in r.held] for r in found.collect()} == {
+        i: [(secret_scan.RULES[k].kind, a, b) for a, k, b in spans] for i, spans in want.items()}
+    assert want[400] == [] and {k for spans in want.values() for _, k, _ in spans} >= {0, 1, 2, 5, 8 + 1, 8 + 2, 8 + 4, 8 + 7}
+
+
 def test_private_keys_are_masked_whole(spark):
     # Made-up keys: random letters in the form of real ones.
     rng = random.Random(6)
@@ -101,6 +135,17 @@ def test_mix_meets_targets(spark):
     assert dict(zip(mix.doc_id, mix.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+def test_mix_of_odd_sources(spark):
+    """Sources without words, and one whose largest document upsets its target."""
+    rows = [(i, "w " * 20, "small") for i in range(100)] + [(200, "w " * 900, "small")] + [(300 + i, "w " * 100, "b") for i in range(60)]
+    rows += [(1000 + i, None if i else " ", "none") for i in range(5)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,)).toPandas()
+    assert len(mix) == len(rows) and mix.taken[mix.doc_id >= 1000].eq(0).all() and mix["copies"].between(0, 3).all()
+    per = mix[mix["size"] > 0].groupby("source_size").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert (abs(per.taken - per.target) < 0.05 * per.target).all()
+    assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).isEmpty()
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -119,6 +164,36 @@ def test_url_lists_hold_for_their_time(spark):
     assert seen.count() == len(pages)
 
 
+def test_url_lists_with_capital_letters(spark):
+    entries = spark.createDataFrame([("Bad.org", "spam", "add", 10), ("bad.org", "spam", "remove", 20), ("OK.org/Dir/", "ads", "add", 1)],
+                                    "key string, category string, action string, at long")
+    pages = [(1, "http://bad.org/", 15), (2, "http://BAD.org/", 25), (3, "http://ok.org/Dir/x", 5), (4, "http://ok.org/dir/x", 5)]
+    seen = url_filter.listed_captures(spark.createDataFrame(pages, "page_id long, url string, fetched_at long"), entries)
+    assert {r.page_id for r in seen.collect() if r.blocked} == {1, 3}
+
+
+def test_url_lists_against_a_plain_scan(spark):
+    rng = random.Random(8)
+    hosts = [f"{a}{b}" for a in ("", "www.", "x.") for b in ("one.org", "two.net", "three.com")]
+    entries = [(rng.choice(hosts) + rng.choice(["", "", "/a", "/a/b"]), rng.choice("pq"), rng.choice(["add", "add", "remove"]), rng.randrange(50))
+               for _ in range(60)]
+    pages = [(i, f"https://{rng.choice(hosts)}/{rng.choice(['', 'a', 'a/b', 'a/c', 'ab'])}", rng.randrange(60)) for i in range(300)]
+
+    def listed(url, time):
+        found = set()
+        for key, category in {e[:2] for e in entries}:
+            host, _, folder = key.partition("/")
+            page_host, _, path = url.removeprefix("https://").partition("/")
+            inside = f"{path}/".startswith(f"{folder}/") and page_host == host if folder else f".{page_host}".endswith(f".{host}")
+            past = [(at, action) for k, c, action, at in entries if (k, c) == (key, category) and at <= time]
+            if inside and past and max(past)[1] == "add":
+                found.add(category)
+        return sorted(found)
+    seen = url_filter.listed_captures(spark.createDataFrame(pages, "page_id long, url string, fetched_at long"),
+                                      spark.createDataFrame(entries, "key string, category string, action string, at long"))
+    assert {r.page_id: r.categories for r in seen.collect()} == {i: listed(url, time) for i, url, time in pages}
+
+
 def test_token_files_of_any_block_size(spark):
     folder = fresh_path(spark, "token-test")
     system, path = token_counts.file_at(folder if ":" in folder else f"file://{folder}")
@@ -146,6 +221,33 @@ def test_classifier_on_held_out_labels(spark):
     scored = {r.doc_id: r.quality for r in quality_classifier.score_documents(docs, model).collect()}
     right = [(scored[i] >= 0.5) == good for i, _, _, good in rows if i % 2 == 0]
     assert len(scored) == 1201 and np.mean(right) > 0.97
-    with pytest.raises(ValueError, match="at least one good and one bad"):
-        quality_classifier.co_train(docs, labels.where("good"), ["lang"])
     assert re.fullmatch(r"0\.\d+|1\.0|\d\.\d+e-\d+", str(scored[-1]))
+
+
+def test_classifier_without_both_kinds_of_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, True), (2, True)], "doc_id long, good boolean")
+    for known, want in ((labels, 0.75), (labels.select("doc_id", F.lit(False).alias("good")), 0.25), (labels.limit(0), 0.5)):
+        model = quality_classifier.co_train(docs, known, ["lang"])
+        assert [r.score for r in quality_classifier.score_documents(docs, model, score_col="score").collect()] == pytest.approx([want] * 2)
+    model = quality_classifier.co_train(docs.limit(0), labels.limit(0), ["lang"])
+    assert quality_classifier.score_documents(docs.limit(0), model).isEmpty()
+
+
+def test_views_teach_each_other(spark):
+    """Documents whose source says as much as their text: labels that only one
+    view can give reach the other, both ways."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(1500):
+        good = rng.random() < 0.5
+        text = rng.choice(["fine", "neat"] if good else ["junk", "spam"]) if i % 3 else "plain"
+        source = ("books" if good else "ads") if i % 3 != 1 else "mixed"
+        rows.append((i, " ".join([text] * 3 + [rng.choice("abcdefgh") for _ in range(12)]), source, good))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows if r[0] % 5 == 0], "doc_id long, good boolean")
+    given = []
+    model = quality_classifier.co_train(docs, labels, ["source"], sure=0.95, on_exchange=given.append)
+    assert all(a > 50 and b > 50 for a, b in given)
+    scored = {r.doc_id: r.quality for r in quality_classifier.score_documents(docs, model).collect()}
+    assert np.mean([(scored[i] >= 0.5) == good for i, _, _, good in rows if i % 5]) > 0.97

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
+# Texts may be as long as a string can be; the reader's own limit is 20 million.
+JSON_OPTIONS = {"maxStringLen": str((1 << 31) - 1)}
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -68,7 +70,7 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
     say is under the loss mask. Null roles and texts count as empty. A record
     that is null, no JSON or of an unknown layout has a null layout and null
     results. Rows that share an id are formatted one by one."""
-    parsed = records.select(F.col(id_col).alias("id"), F.try_parse_json(record_col).alias("record")) \
+    parsed = records.select(F.col(id_col).alias("id"), F.from_json(record_col, "variant", JSON_OPTIONS).alias("record")) \
         .withColumn("fingerprint", F.xxhash64(field_paths(F.col("record"))))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for known in LAYOUTS:

@@ -6,6 +6,10 @@ are paired and one of a pair takes what it can from the other until one of
 them is 0 or 1. So the number of copies taken stays within one of what was
 asked for, and every document keeps its expected share.
 
+Documents are taken whole, so one that is large for its source's target can upset
+it. The large ones are therefore settled first, as far as the target has room for
+them, and the rest of the target is spread over the source's other documents.
+
 Pairs are formed in a tree: within small blocks of documents of like size,
 then among what the blocks have left over, up to one remainder per source.
 Blocks are small at every level, whatever the size of a source."""
@@ -18,6 +22,8 @@ from tickhouse.llm.expressions import let, split_words
 from tickhouse.session import materialize
 
 BLOCK = 64
+# A document is large for its source from this part of the target on.
+LARGE = 1 / 50
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0,
@@ -124,15 +130,41 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                     F.size(split_words(F.col(text_col))).cast("long").alias("size")), "document-sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                          weights, share, max_copies), "source-targets")
+    units = _with_source(sized, targets).withColumn("large", F.col("size") > F.col("target") * LARGE).select(
+        "source", "id", "size", "large")
+
+    large = _round_copies(units.where("large"), targets.withColumn("rate", F.try_divide("target", "source_size")), seed)
+    # Small ones first, extra copies are taken while the target has room for them.
+    by_size = Window.partitionBy("source").orderBy("size", F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0)
+    room = F.col("target") - F.sum(F.col("whole") * F.col("size")).over(Window.partitionBy("source"))
+    fits = F.sum(F.col("extra") * F.col("size")).over(by_size) <= room
+    large = materialize(_with_source(large, targets).select(
+        "source", "id", "size", (F.col("whole") + F.when(fits, F.col("extra")).otherwise(0)).alias("copies")), "large-documents")
+
+    settled = large.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.sum("size").alias("settled"))
+    rate = F.try_divide(F.col("target") - F.coalesce("taken", F.lit(0)), F.col("source_size") - F.coalesce("settled", F.lit(0)))
+    rates = materialize(_with_source(targets, settled, "left").select(
+        "source", F.greatest(F.lit(0.0), F.least(F.lit(float(max_copies)), rate)).alias("rate")), "remaining-rates")
+    small = _round_copies(units.where("not large"), rates, seed + 1).select(
+        "source", "id", "size", (F.col("whole") + F.col("extra")).alias("copies"))
+    return _with_source(large.unionByName(small), targets).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with what is known of their source; a null source is one like any other."""
+    known = [F.col(f"s.{c}") for c in sources.columns if c != "source"]
+    return rows.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")), how).select("d.*", *known)
+
+
+def _round_copies(units: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """``(source, id, size, whole, extra)``: the copies that a source's ``rate``
+    gives each of its documents for sure, and whether one gets one more."""
     # Within rounding error of a whole number of copies, nothing is left to round.
-    asked = F.round(F.col("target") / F.col("source_size"), 9)
-    wanted = targets.withColumns({"whole": F.coalesce(F.floor(asked), F.lit(0)), "part": asked - F.floor(asked)})
-    units = (sized.alias("d").join(wanted.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-             .select("d.source", "id", "size", "part"))
-    open_ = (F.col("size") > 0) & (F.col("part") > 0)
-    extra = dependent_rounding(units.where(open_), seed).unionByName(
-        units.where(~F.coalesce(open_, F.lit(False))).select("source", "id", "size", F.lit(0).alias("extra")))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0)
-    return (extra.alias("d").join(wanted.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
-                    (copies * F.col("size")).alias("taken")))
+    asked = F.round("rate", 9)
+    rates = rates.select("source", F.coalesce(F.floor(asked), F.lit(0)).alias("whole"), (asked - F.floor(asked)).alias("part"))
+    rows = _with_source(units.select("source", "id", "size"), rates)
+    open_ = F.coalesce((F.col("size") > 0) & (F.col("part") > 0), F.lit(False))
+    extra = dependent_rounding(rows.where(open_).select("source", "id", "size", "part"), seed).unionByName(
+        rows.where(~open_).select("source", "id", "size", F.lit(0).alias("extra")))
+    return _with_source(extra, rates).withColumn("whole", F.when(F.col("size") > 0, F.col("whole")).otherwise(0))

@@ -10,6 +10,7 @@ computed where the documents are."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,6 +124,13 @@ class QualityModel:
         return _sigmoid(self.combine[0] * text + self.combine[1] * meta + self.combine[2])
 
 
+def constant_model(probability: float, meta_columns: list[str]) -> QualityModel:
+    """A model that gives every document the same probability."""
+    style = 2 * (len(_CLASSES) + 1) + 3
+    return QualityModel(np.zeros(1, np.uint64), np.zeros(style), np.ones(style), np.zeros(style + 2), np.zeros(META_BUCKETS + 1),
+                        np.array([0, 0, np.log(probability / (1 - probability))]), meta_columns)
+
+
 def _one_hot(buckets: np.ndarray) -> np.ndarray:
     x = np.zeros((len(buckets), META_BUCKETS), dtype=np.float32)
     np.add.at(x, (np.arange(len(buckets))[:, None], buckets), 1)
@@ -144,14 +152,19 @@ def _features(columns: list[str]):
 
 
 def co_train(docs: DataFrame, labels: DataFrame, meta_columns: list[str], id_col: str = "doc_id",
-             text_col: str = "text", sample: int = SAMPLE_ROWS, rounds: int = 3, sure: float = 0.98) -> QualityModel:
+             text_col: str = "text", sample: int = SAMPLE_ROWS, rounds: int = 3, sure: float = 0.98,
+             on_exchange: Callable[[tuple[int, int]], None] | None = None) -> QualityModel:
     """Fit the model on at most ``sample`` labelled and as many other documents.
 
     ``labels`` holds ``(id_col, good)``; rows with a null ``good`` count as
     unlabelled, and of repeated ids the largest label holds. Rows are drawn by
     a hash of their id, so a repeated run fits the same model. A view's label
-    counts as sure from the calibrated probability ``sure``. At least one good
-    and one bad label are needed."""
+    counts as sure from the calibrated probability ``sure``. ``on_exchange`` is
+    told how many labels the text and the metadata view hand over each time.
+
+    Without both good and bad labels there is nothing to tell apart. The model
+    then gives every document the same probability: the share of good labels,
+    with one good and one bad label added (a half if there are none)."""
     known = labels.where("good is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("good").alias("good"))
     ids = docs.select(F.col(id_col).alias("id")).distinct()
     by_hash = F.xxhash64("id")
@@ -163,13 +176,13 @@ def co_train(docs: DataFrame, labels: DataFrame, meta_columns: list[str], id_col
             .mapInArrow(_features([f"meta_{i}" for i in range(len(meta_columns))]),
                         "good boolean, words array<long>, style array<double>, meta array<long>").toArrow())
     y = np.array([np.nan if good is None else float(good) for good in rows["good"].to_pylist()])
-    counts = np.array([len(w) for w in rows["words"].to_pylist()]) if len(rows) else np.zeros(0, int)
+    if len(set(y[~np.isnan(y)])) < 2:
+        return constant_model((np.nansum(y) + 1) / (np.sum(~np.isnan(y)) + 2), meta_columns)
+    counts = np.array([len(w) for w in rows["words"].to_pylist()])
     hashes = rows["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
     owner = np.repeat(np.arange(len(y)), counts)
     style = np.array(rows["style"].to_pylist())
     meta = _one_hot(np.array(rows["meta"].to_pylist()))
-    if len(set(y[~np.isnan(y)])) < 2:
-        raise ValueError("co-training needs at least one good and one bad label")
 
     # Every fifth labelled row is held out, to calibrate and combine the views.
     order = np.argsort(np.array([h[0] if len(h) else 0 for h in np.split(hashes, np.cumsum(counts)[:-1])]), kind="stable")
@@ -193,23 +206,27 @@ def co_train(docs: DataFrame, labels: DataFrame, meta_columns: list[str], id_col
         scores = [x @ w[:-1] + w[-1] for x, w in zip(views, weights)]
         if turn == rounds - 1 or not len(pool):
             break
+        given = []
         for giver, taker in ((0, 1), (1, 0)):
             scale = fit_logistic(scores[giver][held, None], y[held], 1e-2, 300)
             p = _sigmoid(scores[giver][pool] * scale[0] + scale[1])
             certain = (p >= sure) | (p <= 1 - sure)
             taught[taker] = (np.concatenate([train, pool[certain]]),
                              np.concatenate([y[train], (p[certain] > 0.5).astype(float)]))
+            given.append(int(certain.sum()))
+        if on_exchange:
+            on_exchange(tuple(given))
     model.text_weights, model.meta_weights = weights
     model.combine = fit_logistic(np.column_stack([s[held] for s in scores]), y[held], 1e-3, 500)
     return model
 
 
-def score_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with a new column ``quality``: the combined
+def score_documents(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality") -> DataFrame:
+    """Every row of ``docs`` with a new column ``score_col``: the combined
     probability that the document is good.
 
     A null text is scored as an empty one, null metadata as a value of its own.
-    A column named ``quality`` is replaced; all others pass through unchanged."""
+    A column named ``score_col`` is replaced; all others pass through unchanged."""
     meta = [f"meta_{i}" for i in range(len(model.meta_columns))]
 
     def run(batches):
@@ -219,10 +236,10 @@ def score_documents(docs: DataFrame, model: QualityModel, text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(quality)],
                                              ["text", "rest", "quality"])
 
-    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (text_col, "quality")))
+    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (text_col, score_col)))
     rows = docs.select(F.col(text_col).alias("text"), others.alias("rest"),
                        *(F.col(c).alias(m) for c, m in zip(model.meta_columns, meta)))
     rest_type = rows.schema["rest"].dataType.simpleString()
     scored = rows.mapInArrow(run, f"text string, rest {rest_type}, quality double")
     return scored.select(*(F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c)
-                           for c in docs.columns if c != "quality"), "quality")
+                           for c in docs.columns if c != score_col), F.col("quality").alias(score_col))

@@ -40,7 +40,7 @@ PRIVATE_KEY = (
     rf"(?:{_GAP}[A-Za-z0-9+/=]{{20,}})*(?:{_GAP}{_SHORT}){{0,2}})")
 
 RULES = [
-    Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
+    Rule("assign", r"((?ai:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]+", 0, 32),
     Rule("private_key", PRIVATE_KEY),
@@ -48,6 +48,14 @@ RULES = [
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"[sr]k_(?:live|test)_[A-Za-z0-9]{16,}"),
+    Rule("repository_token", r"github_pat_[A-Za-z0-9_]{60,}"),
+    Rule("repository_token", r"glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("package_token", r"npm_[A-Za-z0-9]{36}"),
+    Rule("package_token", r"pypi-AgEIcHlwaS5vcmc[A-Za-z0-9_-]{50,}"),
+    Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("mail_key", r"SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
+    Rule("chat_hook", r"https://hooks\.slack\.com/services/T[A-Za-z0-9]+/B[A-Za-z0-9]+/[A-Za-z0-9]{20,}"),
+    Rule("url_password", r"://[^\s:/?#@\"'<>]{1,200}:[^\s:/?#@\"'<>]{3,200}@(?=[A-Za-z0-9])"),
 ]
 
 
@@ -127,21 +135,22 @@ def _scan(rules: list[Rule]):
     return run
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None) -> DataFrame:
-    """Every row of ``docs`` with a new column ``spans``.
+def find_secrets(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None,
+                 spans_col: str = "spans") -> DataFrame:
+    """Every row of ``docs`` with a new column ``spans_col``.
 
-    ``spans`` holds every match as ``(kind, start, end)``, in code points with
+    It holds every match as ``(kind, start, end)``, in code points with
     the end exclusive, ordered by start and then by the order of ``rules``.
     Matches of one kind do not overlap; a match that is too short is dropped,
     not looked into again. A null text has no secrets and stays null. A column
-    named ``spans`` is replaced; all others pass through unchanged."""
-    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (text_col, "spans")))
+    named ``spans_col`` is replaced; all others pass through unchanged."""
+    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (text_col, spans_col)))
     rows = docs.select(F.col(text_col).alias("text"), others.alias("rest"))
     rest_type = rows.schema["rest"].dataType.simpleString()
     found = rows.mapInArrow(_scan(rules or RULES), f"text string, rest {rest_type},"
                                                    " spans array<struct<kind:string,start:int,end:int>>")
     return found.select(*(F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c)
-                          for c in docs.columns if c != "spans"), "spans")
+                          for c in docs.columns if c != spans_col), F.col("spans").alias(spans_col))
 
 
 def redacted(text: Column, spans: Column) -> Column:

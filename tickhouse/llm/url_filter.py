@@ -22,18 +22,25 @@ def url_keys(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, folders))
 
 
+def list_key(key: Column) -> Column:
+    """A list entry as ``url_keys`` writes it: the host in lower case, a path as
+    it is."""
+    return F.concat(F.lower(F.substring_index(key, "/", 1)), F.regexp_extract(key, r"^[^/]*(/.*?)?/?$", 1))
+
+
 def validity_periods(entries: DataFrame) -> DataFrame:
     """Turn dated entries ``(key, category, action, at)`` into the periods
     ``(key, category, since, until)`` in which a key was listed.
 
     An ``add`` holds until the next entry for the same key and category, and
     without end if there is none. Of entries at the same moment a ``remove`` is
-    the last. Entries without a key or time are ignored."""
+    the last. Hosts are the same in any case, paths are not. Entries without a
+    key or time are ignored."""
     history = Window.partitionBy("key", "category").orderBy("at", "action")
-    return (entries.where("key is not null and at is not null")
+    return (entries.where("key is not null and at is not null").withColumn("key", list_key(F.col("key")))
             .withColumn("until", F.lead("at").over(history))
             .where("action = 'add' and (until is null or until > at)")
-            .select(F.lower("key").alias("key"), "category", F.col("at").alias("since"), "until"))
+            .select("key", "category", F.col("at").alias("since"), "until"))
 
 
 def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
