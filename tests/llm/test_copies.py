@@ -31,8 +31,8 @@ def test_similar_documents(spark, n, percent, block):
     assert {r.doc_id: tuple(r)[1:] for r in found} == groups_by_comparing_all(texts, n, percent)
 
 
-@pytest.mark.parametrize("bucket_rows", [repeated_spans.BUCKET_ROWS, 8, 1])
-def test_repeated_spans(spark, bucket_rows):
+@pytest.mark.parametrize("bucket_rows, piece_bytes", [(repeated_spans.BUCKET_ROWS, 1 << 20), (8, 1 << 20), (1, 1 << 20), (8, 150)])
+def test_repeated_spans(spark, bucket_rows, piece_bytes):
     docs, texts = made_up(spark)
     data = {i: t.encode() for i, t in texts.items()}
     starts = Counter(b[k:k + 80] for b in data.values() for k in range(len(b) - 79))
@@ -43,7 +43,7 @@ def test_repeated_spans(spark, bucket_rows):
             if starts[b[k:k + 80]] > 1:
                 cut[k:k + 80] = b"\1" * 80
         want[i] = (len(b), sum(cut), len(re.findall(b"\1+", bytes(cut))), bytes(x for x, c in zip(b, cut) if not c))
-    found = repeated_spans.remove_repeats(docs, length=80, bucket_rows=bucket_rows).collect()
+    found = repeated_spans.remove_repeats(docs, length=80, bucket_rows=bucket_rows, piece_bytes=piece_bytes).collect()
     assert {r.doc_id: (*tuple(r)[1:4], bytes(r.kept)) for r in found} == want
 
 

@@ -66,13 +66,46 @@ def test_quality_counts(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_distances_against_plain_python(spark):
+    """Five made-up languages; one has no name."""
+    rng = random.Random(13)
+    rows = []
+    for i in range(300):
+        lang = ["aa", "bb", "cc", "dd", None][i % 5]
+        own = [f"{c}{lang or 'é'}{c}" for c in "abcdefghijklmnopqr"]
+        rows.append((i, " ".join(rng.choice(own[:6] if rng.random() < 0.6 else own).title() + rng.choice(["", "", ".", "7", "#"])
+                                 for _ in range(rng.randrange(5, 120))), lang))
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    result = {r.doc_id: r for r in found}
+
+    def distance(p, q):
+        def part(x, m):
+            return x * np.log2(x / m) if x > 0 else 0.0
+        return max(0.0, sum(part(x, (x + y) / 2) + part(y, (x + y) / 2) for x, y in zip(p, q)) / 2) ** 0.5
+    for lang in {r[2] for r in rows}:
+        texts = {i: t for i, t, x in rows if x == lang}
+        held = Counter(w for t in texts.values() for w in set(words(t.lower())))
+        common = sorted(w for w, _ in sorted(held.items(), key=lambda x: (-x[1], x[0]))[:12])
+        by_word, by_character = {}, {}
+        for i, t in texts.items():
+            w = words(t.lower())
+            counts = [w.count(c) for c in common]
+            by_word[i] = np.array([len(w) - sum(counts), *counts]) / len(w)
+            classes = [len(re.findall(p, t)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\x00-\x7F]", "#", r"\.", " ")]
+            by_character[i] = np.array(classes) / len(t)
+        judged = [i for i in texts if result[i].n_words >= 50 and not result[i].base_failed]
+        for shares, name in ((by_word, "word_distance"), (by_character, "character_distance")):
+            mean = np.mean([shares[i] for i in judged], axis=0)
+            assert all(result[i][name] == pytest.approx(distance(shares[i], mean), abs=1e-7) for i in texts)
+
+
 def test_text_without_common_words_is_rejected(spark):
     rng = random.Random(4)
     other = ["".join(rng.choice("aeiourstn") for _ in range(5)) for _ in range(400)]
-    common = quality_rules.COMMON_WORDS["en"]
+    common = ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "ist", "nicht"]
     texts = [" ".join(rng.choice(common if rng.random() < 0.35 else other) for _ in range(200)) for _ in range(20)]
     # A menu: as long as the prose, with two common words; and one too short to judge.
-    texts += [" ".join([*rng.sample(other, 198), "the", "of"]), " ".join(rng.sample(other, 40))]
+    texts += [" ".join([*rng.sample(other, 198), "der", "und"]), " ".join(rng.sample(other, 40))]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in quality_rules.judge_quality(docs).where("not kept").collect()] == [20]
 

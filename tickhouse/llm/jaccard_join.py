@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickhouse.llm.components import connected_components
-from tickhouse.llm.textbytes import IS_SPACE, LOWER_ASCII, RangeHash, mix, slices, words
+from tickhouse.llm.textbytes import IS_SPACE, LOWER_ASCII, hash_words, mix, slices, words
 from tickhouse.session import materialize
 
 BLOCK_DOCUMENTS = 1024
@@ -43,7 +43,7 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int):
     in lower case. A row with fewer than n words has one: all its words."""
     data = LOWER_ASCII[data]
     starts, ends, first = words(data, offsets, IS_SPACE)
-    hashes = mix(RangeHash(data).ranges(starts, ends) + (ends - starts).astype(np.uint64))
+    hashes = hash_words(data, starts, ends)
     grams = np.zeros(max(len(hashes) - n + 1, 0), dtype=np.uint64)
     for i in range(n):
         grams = mix(grams * _STEP + hashes[i:i + len(grams)])
@@ -166,14 +166,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     described = materialize(texts.mapInArrow(
         _describe(n, percent), "id long, size long, digest long, grams array<long>"), "ngram-sets")
     filled = described.where("size > 0")
-    same = materialize(filled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
-    listed = filled.select("digest", "size", F.explode("grams").alias("gram"))
-    shared = listed.groupBy("gram").agg(F.min("digest").alias("hub"), F.max("digest").alias("last")).where("hub < last")
+    same = materialize(filled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+                                                    F.first("size").alias("size"), F.first("grams").alias("grams")), "equal-sets")
+    listed = same.select("digest", "size", F.explode("grams").alias("gram"))
+    # Hubs are written first: adaptive execution splits a common n-gram of a join
+    # only if no aggregation lies in between.
+    shared = materialize(listed.groupBy("gram").agg(F.min("digest").alias("hub"), F.max("digest").alias("last"))
+                         .where("hub < last"), "shared-ngrams")
     # A pair shares ``least`` listed n-grams or more. Each side may leave out less
     # than half of these and still meets the other at some n-gram's hub.
     least = F.ceil(F.col("size") * (PREFIX_SLACK * percent) / 10_000)
     own = Window.partitionBy("digest")
     size_step = 1.0001 * math.log(100 / percent) if percent < 100 else 1.0
+    same = same.drop("size", "grams")
     candidates = (listed.join(shared.select("gram", "hub"), "gram").groupBy("digest", "size", "hub").count()
                   .withColumns({"all": F.sum("count").over(own), "upto": F.sum("count").over(
                       own.orderBy("count", "hub").rowsBetween(Window.unboundedPreceding, 0))})

@@ -3,18 +3,12 @@ character classes and common words diverge from those of its language."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickhouse.llm.expressions import let, split_words
 from tickhouse.session import materialize
 
-# The most frequent function words of each language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "on"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "ist", "nicht"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "que", "est", "pour"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "para"],
-}
+COMMON_WORDS = 12
 WINDOW = 5
 
 
@@ -57,8 +51,19 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda n, x: n + x) / 2, F.lit(0.0)))
 
 
+def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
+    """``(lang, listed)``: the ``count`` words that the most documents of each
+    language hold, of ``(lang, text)``. Function words lead, as few documents do
+    without them; a document that repeats a word counts once."""
+    held = F.explode(F.array_distinct(split_words(F.lower("text"))))
+    number = materialize(docs.select("lang", held.alias("word")).groupBy("lang", "word").count(), "word-documents")
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return (number.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+            .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("listed")))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  max_character_distance: float = 0.25, max_word_distance: float = 0.28, min_words: int = 50) -> DataFrame:
+                  max_character_distance: float = 0.25, max_word_distance: float = 0.285, min_words: int = 50) -> DataFrame:
     """One row per document: counts, distances and the verdict ``kept``.
 
     The reference of a language is the mean shares over all its documents that
@@ -67,22 +72,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     from its language's reference is above its limit. The word distance compares
     the shares of each common word and of all other words, so a text without
     common words is far from any prose. Distances are judged from ``min_words``
-    words; shorter documents keep the base verdict. Documents of a null or unlisted
-    language are compared by characters among themselves. A null text has no
-    words. Rows that share an id are judged one by one; other columns are not
+    words; shorter documents keep the base verdict. The common words of each
+    language are those of its documents (see ``common_words``). Documents of a
+    null language are compared among themselves. A null text has no words. Rows that share an id are judged one by one; other columns are not
     read."""
     text, words = F.col("text"), F.col("words")
 
     def without(pattern: str) -> Column:
         return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
-    listed = F.create_map(*(x for lang, ws in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, ws)))))
-    every_common = sorted({w for ws in COMMON_WORDS.values() for w in ws})
-    common = let(F.filter(F.transform(words, F.lower), lambda w: w.isin(every_common)), lambda found: F.transform(
-        F.coalesce(listed[F.col("lang")], F.array().cast("array<string>")),
-        lambda w: F.size(F.filter(found, lambda x: x == w)).cast("double")))
-    counted = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                          F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
+    common = let(F.filter(F.transform(words, F.lower), lambda w: F.array_contains("listed", w)), lambda found: F.transform(
+        "listed", lambda w: F.size(F.filter(found, lambda x: x == w)).cast("double")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    listed = materialize(common_words(texts), "common-words")
+    counted = texts.alias("d").join(listed.alias("c"), F.col("d.lang").eqNullSafe(F.col("c.lang")), "left") \
+        .select("id", "d.lang", "text", F.coalesce("listed", F.array().cast("array<string>")).alias("listed")) \
         .withColumn("words", split_words(text)) \
         .select("id", "lang", F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -108,7 +113,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     judged = (F.col("n_words") >= min_words) & ~F.col("base_failed")
     reference = (counted.where(judged).groupBy("lang")
                  .agg(mean_shares("characters", 7).alias("ref_characters"),
-                      mean_shares("common", 1 + max(map(len, COMMON_WORDS.values()))).alias("ref_common")))
+                      mean_shares("common", 1 + COMMON_WORDS).alias("ref_common")))
     far = (F.col("n_words") >= min_words) & ((F.col("character_distance") > max_character_distance)
                                              | (F.col("word_distance") > max_word_distance))
     return (counted.alias("d").join(reference.alias("r"), F.col("d.lang").eqNullSafe(F.col("r.lang")), "left")

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tickhouse.llm.textbytes import RangeHash, mix, slices
+from tickhouse.llm.textbytes import SLICE_BYTES, RangeHash, mix, slices
 from tickhouse.session import materialize
 
 GRAM = 32
@@ -78,10 +78,15 @@ def _anchor_rows(batch: pa.RecordBatch, row: np.ndarray, first, last, at, gram,
          pa.array(gram), pa.array(around)], ["id", "first", "last", "ahead", "gram", "around"])
 
 
-def _find_anchors(length: int):
+def _find_anchors(length: int, piece_bytes: int):
     def run(batches):
-        for batch, data, offsets in slices(batches, "text"):
-            yield _anchor_rows(batch, *anchors(data, offsets, length))
+        for batch, data, offsets in slices(batches, "text", piece_bytes):
+            # A very long text comes alone. It is cut into pieces; each start lies in one.
+            step = max(piece_bytes, len(data) if len(offsets) > 2 else 1)
+            for low in range(0, max(len(data) - length + 1, 1), step):
+                piece = data[low:low + step + length - 1]
+                row, first, last, at, gram, around = anchors(piece, offsets if len(offsets) > 2 else np.array([0, len(piece)]), length)
+                yield _anchor_rows(batch, row, first + low, last + low, at + low, gram, around)
     return run
 
 
@@ -157,12 +162,13 @@ def _with_places(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame
     return docs.join(listed.hint("merge"), "id")
 
 
-def repeated_places(docs: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def repeated_places(docs: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS,
+                    piece_bytes: int = SLICE_BYTES) -> DataFrame:
     """``(id, start, end)``: byte ranges of ``(id, text)`` made of strings of
     ``length`` bytes that start elsewhere too. Ranges may overlap."""
     id_type = docs.schema["id"].dataType.simpleString()
     anchor_type = f"id {id_type}, first long, last long, ahead int, gram long, around long"
-    found, width = docs.mapInArrow(_find_anchors(length), anchor_type), length - GRAM + 1
+    found, width = docs.mapInArrow(_find_anchors(length, piece_bytes), anchor_type), length - GRAM + 1
     whole, mixed = [], []
     while True:
         # What is joined by a frequent gram is written first: adaptive execution
@@ -197,37 +203,38 @@ def repeated_places(docs: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS
 
 def _cut_out(batches):
     for batch, data, offsets in slices(batches, "text"):
-        spans = batch.column(2)
         kept, removed, runs = [], [], []
-        for row, found in enumerate(spans.to_pylist()):
-            text = data[offsets[row]:offsets[row + 1]]
-            edges = np.zeros(len(text) + 1, dtype=np.int64)
-            for span in found or ():
-                edges[span["start"]] += 1
-                edges[span["end"]] -= 1
-            stays = np.cumsum(edges[:-1]) == 0
-            removed.append(len(text) - int(stays.sum()))
-            runs.append(int((~stays[1:] & stays[:-1]).sum()) + int(len(text) > 0 and not stays[0]))
-            kept.append(text[stays].tobytes())
+        for text, stop, found in zip(offsets[:-1], offsets[1:], batch.column(2)):
+            found = found.values
+            low, high = (found.field(name).to_numpy() for name in ("start", "end")) if found else np.zeros((2, 0), dtype=np.int64)
+            order = np.argsort(low, kind="stable")
+            low, high = low[order], np.maximum.accumulate(high[order])
+            # A run begins where no earlier span reaches.
+            new = np.flatnonzero(np.concatenate([[True], low[1:] > high[:-1]])[:len(low)])
+            low, high = low[new], high[np.append(new[1:], len(low))[:len(new)] - 1]
+            kept.append(b"".join(data[a:b].tobytes() for a, b in zip([text, *(text + high)], [*(text + low), stop])))
+            removed.append(int((high - low).sum()))
+            runs.append(len(low))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
              pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int = BUCKET_ROWS, piece_bytes: int = SLICE_BYTES) -> DataFrame:
     """``(id_col, n_bytes, n_removed, n_spans, kept)`` per document.
 
     Every byte is removed that lies in a string of ``length`` bytes (at least
     64) which also starts anywhere else, in the same document or another; all
     occurrences go. ``kept`` holds the remaining UTF-8 bytes, ``n_spans`` counts
     the maximal runs removed. A task orders the suffixes of about ``bucket_rows``
-    places; the result does not depend on it. A null text is empty. Ids must be
+    places and reads longer texts by ``piece_bytes``; the result does not depend on
+    either. A null text is empty. Ids must be
     unique. Other columns are not read."""
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = (repeated_places(texts, length, bucket_rows).groupBy("id")
+    spans = (repeated_places(texts, length, bucket_rows, piece_bytes).groupBy("id")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     id_type = texts.schema["id"].dataType.simpleString()
     return (texts.join(spans.hint("merge"), "id", "left")
