@@ -221,3 +221,11 @@ def test_audit_reports_a_bad_copy_behind_a_good_one(spark):
                                      bar(7, "AAA", day, 100.0, adj=100.0, fetched=ts(day, 11))])
     found = adjustment_audit(q, r, actions(spark, [])).collect()
     assert [(x.load_id, x.stored, x.expected) for x in found] == [(7, 0.5, 1.0)]
+
+
+def test_symbols_held_as_a_table(spark):
+    from tickhouse.operators.selection import symbol_filter
+    q = quotes(spark, [bar(1, t, D(2024, 1, 10), 5.0) for t in ("AAA", "AAA", "B.B", "C")])
+    wanted = spark.createDataFrame([(" aaa", 1), ("b.b", 2), ("AAA", 3), (None, 4), ("GONE", 5)], "symbol string, n int")
+    found = symbol_filter(q, wanted)
+    assert sorted(r.ticker for r in found.collect()) == ["AAA", "AAA", "B.B"] and found.columns == q.columns

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.cleaning import (clean_symbol_array, nan_to_null,
+from tickhouse.functions.cleaning import (clean_symbol, clean_symbol_array, nan_to_null,
                                           whole_number)
 from tickhouse.functions.dates import format_day, in_window
 from tickhouse.functions.prices import adjust_factor
@@ -106,11 +106,15 @@ def clean_symbols(symbols: Sequence[str]) -> list[str]:
     return out
 
 
-def symbol_filter(quotes: DataFrame, symbols: Sequence[str]) -> DataFrame:
+def symbol_filter(quotes: DataFrame, symbols: Sequence[str] | DataFrame) -> DataFrame:
     """Landed bars whose ticker is one of the requested symbols.
 
     Requested symbols are cleaned first; the ticker is matched exactly, so the
-    predicate reaches the Parquet scan as an ``In`` filter."""
+    predicate reaches the Parquet scan as an ``In`` filter. Symbols may also be
+    a table of any size, in its first column; they are then matched by a join."""
+    if isinstance(symbols, DataFrame):
+        wanted = symbols.select(clean_symbol(symbols.columns[0]).alias("ticker")).distinct()
+        return quotes.join(wanted, "ticker", "left_semi").select(quotes.columns)
     return quotes.where(F.col("ticker").isin(clean_symbols(symbols)))
 
 
