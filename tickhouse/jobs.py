@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse import schemas
-from tickhouse.operators import (copies, correlation, coverage, currencies, forecasts, indicators, performance,
-                                 reconciliation, reshape, returns, runs as run_ops, selection, sketches, staff,
-                                 versions)
-from tickhouse.plans import compaction, curated, history, ingest, quality, warehouse
+from tickhouse.operators import (backfills, consolidation, copies, correlation, coverage, currencies, events, forecasts,
+                                 indicators, performance, portfolios, reconciliation, reshape, returns, runs as run_ops,
+                                 selection, sketches, staff, tuning, versions)
+from tickhouse.plans import compaction, curated, history, ingest, quality, warehouse, withdrawal
 from tickhouse.functions.dates import utc_midnight
 from tickhouse.functions.prices import adjusted_bar_columns
-from tickhouse.session import fresh_path
-from tickhouse.sinks.datasets import read_partitioned
+from tickhouse.session import fresh_path, materialize
+from tickhouse.sinks.datasets import append_partitioned, read_partitioned
 from tickhouse.sinks.tables import create_database
 from tickhouse.sources.landed import read_table
 from tickhouse.streaming import quotes as streams
@@ -249,6 +249,31 @@ def compact_quote_dataset(spark: SparkSession, data_dir: str,
     return compaction.stored_tickers(spark, path)
 
 
+def run_withdrawal(spark: SparkSession, data_dir: str, since: str = "2024-06-01", until: str = "2024-08-01") -> DataFrame:
+    """The curated table after the runs started from ``since`` up to ``until``
+    were taken back out of it and of the dataset."""
+    path, quotes, runs = fresh_path(spark, "daily-prices-withdrawal"), _quotes(spark, data_dir), _runs(spark, data_dir)
+    ingest.load_new_runs(quotes, runs, path)
+    table = _curated_table(spark, quotes, runs)
+    faulty = runs.where((F.col("started_at") >= utc_midnight(since)) & (F.col("started_at") < utc_midnight(until)))
+    withdrawal.withdraw_runs(spark, path, table, faulty, runs)
+    return curated.curated_bars(spark, table)
+
+
+def consolidated_symbol_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols of all watchlists loaded together, each bar once a day."""
+    path = fresh_path(spark, "consolidated-prices")
+    schema = schemas.CONSOLIDATED_PRICES
+    loaded = append_partitioned(consolidation.consolidated_bars(_quotes(spark, data_dir), _runs(spark, data_dir)), path, check_empty=False)
+    return read_partitioned(spark, path, schema) if loaded.rows else _empty(spark, schema)
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest one-month requests that fill every hole in the price history,
+    stored as a table whose symbols and windows a load can take."""
+    return materialize(backfills.backfill_plan(_quotes(spark, data_dir), read_table(spark, data_dir, "listings")), "backfill-plan")
+
+
 def quote_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows of the most recent run's ingest, in requested order."""
     quotes, runs = _quotes(spark, data_dir), _runs(spark, data_dir)
@@ -272,13 +297,17 @@ def ohlc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Curated and registered tables -------------------------------------------------------------
 
-def merge_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs upserted into a curated one-bar-per-day table."""
+def _curated_table(spark: SparkSession, quotes: DataFrame, runs: DataFrame) -> str:
     database = "curated_prices"
     create_database(spark, database, fresh_path(spark, "curated-db"))
     table = f"{database}.latest_bars_{uuid.uuid4().hex[:8]}"
-    curated.merge_runs(spark, table, _quotes(spark, data_dir), _runs(spark, data_dir))
-    return curated.curated_bars(spark, table)
+    curated.merge_runs(spark, table, quotes, runs)
+    return table
+
+
+def merge_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs upserted into a curated one-bar-per-day table."""
+    return curated.curated_bars(spark, _curated_table(spark, _quotes(spark, data_dir), _runs(spark, data_dir)))
 
 
 def registered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,6 +517,21 @@ def momentum_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     return performance.momentum_portfolio(_history(spark, data_dir))
 
 
+def minimum_variance_portfolio(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The long-only mix of tickers whose return varied least over the past year."""
+    return portfolios.minimum_variance_portfolio(_returns(spark, data_dir), as_of)
+
+
+def crossover_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crossover's averages tuned on each year and tried on the next."""
+    return tuning.walk_forward(_history(spark, data_dir))
+
+
+def corporate_action_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns around splits and dividends, compared with the whole market."""
+    return events.event_study(_returns(spark, data_dir), _actions(spark, data_dir))
+
+
 def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Forecasts of each ticker's volatility over the next twenty days."""
     return forecasts.volatility_forecast(_returns(spark, data_dir), cutoff)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickhouse import schemas
 from tickhouse.functions.prices import adjusted_bar_columns
 from tickhouse.operators.runs import run_bars
-from tickhouse.sinks.tables import create_database, upsert_partitioned
+from tickhouse.sinks.tables import create_database, keyed_rows, upsert_partitioned
 
 CURATED_KEYS = ["ticker", "date"]
 # The run order decides which run's values a key keeps.
@@ -28,7 +28,7 @@ def merge_runs(spark: SparkSession, table: str, quotes: DataFrame, runs: DataFra
 
 def curated_bars(spark: SparkSession, table: str) -> DataFrame:
     """The curated table in the daily-prices layout plus the writing run."""
-    return spark.table(table).select(*schemas.DAILY_PRICE_COLUMNS, "load_id")
+    return keyed_rows(spark, table).select(*schemas.DAILY_PRICE_COLUMNS, "load_id")
 
 
 def register_dataset(spark: SparkSession, database: str, table: str, path: str,
@@ -47,5 +47,3 @@ def register_dataset(spark: SparkSession, database: str, table: str, path: str,
     spark.catalog.recoverPartitions(f"{database}.{table}")
     names = ", ".join(f"`{f.name}`" for f in schema.fields)
     return spark.sql(f"SELECT {names} FROM {name}")
-
-

@@ -64,6 +64,9 @@ DAILY_PRICES = T.StructType([
 DAILY_PRICES_WITH_LOAD = T.StructType(
     DAILY_PRICES.fields + [T.StructField("load_id", T.LongType())])
 
+# Bars of all watchlists loaded together, with the day they were loaded for.
+CONSOLIDATED_PRICES = T.StructType([T.StructField("as_of", T.DateType())] + DAILY_PRICES.fields)
+
 DAILY_PRICE_COLUMNS = [f.name for f in DAILY_PRICES.fields]
 
 # Fields of one symbol's bar, in the provider's order.

@@ -98,9 +98,20 @@ def newest_file_list(spark: SparkSession, path: str) -> DataFrame:
     return lists.where(F.col("version") == F.lit(newest)).select("folder", "file")
 
 
-def store_file_list(spark: SparkSession, path: str, folders: list[str], files: list[str]) -> None:
+def is_stored(spark: SparkSession, folder: str) -> bool:
+    """Whether a write of at least one row to ``folder`` was completed."""
+    try:
+        return not spark.read.parquet(folder).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+
+
+def store_file_list(spark: SparkSession, path: str, folders: list[str], files: list[str], name: str | None = None) -> None:
     """Make ``files`` all that readers see of ``folders``. The list is one file,
-    so readers have either the old files or the new ones, never a mixture."""
+    so readers have either the old files or the new ones, never a mixture. It is
+    kept below ``path`` in a folder ``files=`` with ``name``."""
     try:
         last = spark.read.schema(FILE_LIST).parquet(f"{path}/files=*").agg(F.max("version")).first()[0] or 0
     except AnalysisException as missing:
@@ -109,4 +120,4 @@ def store_file_list(spark: SparkSession, path: str, folders: list[str], files: l
         last = 0
     rows = [(last + 1, f, None) for f in folders] + [(last + 1, None, f) for f in files]
     (spark.createDataFrame(rows, FILE_LIST).coalesce(1)
-     .write.parquet(f"{path}/files={last + 1}-{uuid.uuid4().hex[:12]}"))
+     .write.parquet(f"{path}/files={name or uuid.uuid4().hex[:12]}"))
