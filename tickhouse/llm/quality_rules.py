@@ -14,8 +14,10 @@ WINDOW = 5
 
 def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that occurs again."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
+    # Words are hashed first: joining numbers is far cheaper than slicing strings.
+    hashes = let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: F.slice(
+        F.transform(one, lambda h, i: F.xxhash64(h, *(F.get(one, i + k) for k in range(1, window)))),
+        1, F.greatest(F.size(one) - window + 1, F.lit(1))))
 
     def covered(at: Column) -> Column:
         # Of each repeated start, the words up to the next one count.
