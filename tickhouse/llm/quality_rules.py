@@ -25,7 +25,8 @@ def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
         return F.aggregate(last, F.lit(0), lambda n, x: n + x)
 
     def repeated(found: Column) -> Column:
-        ordered = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        # sort_array compares natively; array_sort would interpret an expression for each pair.
+        ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         again = let(ordered, lambda s: F.filter(s, lambda x, i: (x["h"] == F.get(s, i + 1)["h"])
                                                 | ((i > 0) & (x["h"] == F.get(s, F.greatest(i - 1, F.lit(0)))["h"]))))
         return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
@@ -76,15 +77,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     common words is far from any prose. Distances are judged from ``min_words``
     words; shorter documents keep the base verdict. The common words of each
     language are those of its documents (see ``common_words``). Documents of a
-    null language are compared among themselves. A null text has no words. Rows that share an id are judged one by one; other columns are not
-    read."""
+    null language are compared among themselves. A null text has no words. Rows
+    that share an id are judged one by one; other columns are not read."""
     text, words = F.col("text"), F.col("words")
 
     def without(pattern: str) -> Column:
         return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
-    common = let(F.filter(F.transform(words, F.lower), lambda w: F.array_contains("listed", w)), lambda found: F.transform(
-        "listed", lambda w: F.size(F.filter(found, lambda x: x == w)).cast("double")))
+    common = let(split_words(F.lower(text)), lambda found: F.transform(
+        "listed", lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("double")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     listed = materialize(common_words(texts), "common-words")
