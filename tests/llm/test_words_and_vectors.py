@@ -34,6 +34,16 @@ def test_repeated_windows(spark, length, bucket_strings):
     assert any(0 < removed < n for n, removed, _ in want.values())
 
 
+def test_windows_repeated_in_one_text_only(spark):
+    numbers = " ".join(map(str, range(50)))
+    texts = {0: "same " * 60 + numbers, 1: "a b c " * 30, 2: " ".join(f"w{i % 20}" for i in range(70)) + " end", 3: "once " * 35, 4: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_windows.remove_repeated_windows(docs).collect()
+    want = kept_by_comparing_all({i: t or "" for i, t in texts.items()}, 35)
+    assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept).decode()) for r in found} == want
+    assert want[0] == (110, 60, numbers) and want[1][1] == 90 and want[3][1] == 0
+
+
 def test_texts_longer_than_a_piece(spark):
     rng = random.Random(9)
     long = " ".join(str(rng.randrange(10 ** 9)) for _ in range(250_000))

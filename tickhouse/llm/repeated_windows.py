@@ -59,9 +59,16 @@ def _pack(length: int):
                 if not len(at):
                     continue
                 hashed = RangeHash(hash_words(data, starts, ends))
-                least = np.lib.stride_tricks.sliding_window_view(mix(hashed.every(RUN)), length - RUN + 1).min(axis=1)[at]
+                short = mix(hashed.every(RUN))
+                least = np.lib.stride_tricks.sliding_window_view(short, length - RUN + 1).min(axis=1)[at]
                 # A run ends where the minimiser changes or the text does.
                 a, b = _runs(at, np.cumsum(np.concatenate([[False], (least[1:] != least[:-1]) | (row[1:] != row[:-1])])))
+                # One that goes on when its first minimiser is left behind may repeat windows of its own.
+                # In two parts, it is not taken for a minimiser met once.
+                left = np.flatnonzero(short[at] == least)
+                cut = np.append(left, len(at))[np.searchsorted(left, a)]
+                cut = cut[cut < b]
+                a, b = np.sort(np.concatenate([a, cut + 1])), np.sort(np.concatenate([b, cut]))
                 low, high = at[a], at[b] + length
                 content = mix(hashed.ranges(low, high) + mix((high - low).astype(np.uint64)))
                 origin = base - offsets[row[a]]
