@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickhouse import schemas
+from tests.builders import D, bar, quotes, ts
+from tickhouse import jobs, schemas
 from tickhouse.operators.copies import latest_bars
 from tickhouse.operators.runs import adjusted_run_bars
 from tickhouse.plans import curated, ingest
@@ -159,3 +161,15 @@ def test_watchlist_index_salting_keeps_results(spark, small_dir):
     a = {(r.watchlist, r.trade_date): r.level for r in plain.collect()}
     b = {(r.watchlist, r.trade_date): r.level for r in salted.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-9 * abs(a[k]) for k in a)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_of_one_or_more_files(spark, tmp_path, files):
+    rows = [bar(i, "AAA", D(2024, 1, 1 + i % 3), 10.0 + i, fetched=ts(D(2024, 2, 1 + i))) for i in range(9)]
+    table = tmp_path / "quote_loads.parquet"
+    quotes(spark, rows).repartition(files).write.parquet(str(tmp_path / "landed" if files == 1 else table))
+    if files == 1:
+        shutil.copy(next((tmp_path / "landed").glob("*.parquet")), table)
+    streamed = {tuple(r) for r in jobs.streaming_latest_bars(spark, str(tmp_path)).collect()}
+    assert streamed == {tuple(r) for r in jobs.latest_bars(spark, str(tmp_path)).collect()} and len(streamed) == 3
+    assert jobs.quote_stream_ingest(spark, str(tmp_path)).count() == 9
