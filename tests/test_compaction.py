@@ -52,6 +52,15 @@ def test_small_target_never_adds_files(spark):
     assert compaction.compact(spark, path, 1) == 0
 
 
+def test_tickers_that_fit_one_target_are_sorted_by_several_tasks(spark):
+    path = _loaded(spark)
+    before = _rows(spark, path)
+    total = sum(r.bytes for r in compaction.stored_files(ingest.read_files(spark, path, ingest.loaded_places(spark, path))).collect())
+    compaction.compact(spark, path, total)
+    files = compaction.stored_files(ingest.read_files(spark, path, ingest.loaded_places(spark, path))).collect()
+    assert len(files) == 3 and len({r.file.split("part-")[1][:5] for r in files}) > 1 and _rows(spark, path) == before
+
+
 @pytest.mark.parametrize("stopped", ["write", "store_file_list"])
 def test_stopped_compaction_changes_nothing(spark, monkeypatch, stopped):
     path = _loaded(spark)

@@ -21,6 +21,8 @@ from tickhouse.plans.ingest import committed_loads, loaded_places, read_files
 from tickhouse.sinks.datasets import store_file_list, stored_files
 
 TARGET_BYTES = 128 << 20
+# A task sorts the files of several small tickers, up to about this part of the target.
+TASKS_PER_TARGET = 8
 
 # Where every ticker fits one file, in plain SQL (DuckDB dialect).
 STORED_TICKERS_SQL = f"""WITH {RUN_BARS_SQL}
@@ -61,7 +63,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
             return replaced
         old = {unquote(r.file) for r in merge}
         pieces = {r.ticker: r.pieces for r in merge}
-        tasks = max(*pieces.values(), math.ceil(sum(r.bytes for r in merge) / target_bytes))
+        tasks = max(*pieces.values(), math.ceil(TASKS_PER_TARGET * sum(r.bytes for r in merge) / target_bytes))
         # All copies of a day go to one piece; pieces of a ticker to different tasks.
         counts = spark.createDataFrame(list(pieces.items()), "_ticker string, pieces int")
         task = F.pmod(F.pmod(F.xxhash64("ticker"), F.lit(tasks)) + F.pmod(F.xxhash64("date"), F.col("pieces")), F.lit(tasks))
