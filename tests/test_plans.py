@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from tests.builders import D, bar, quotes, runs, ts
 from tickhouse import jobs
 from tickhouse.operators import copies, reshape, selection
 from tickhouse.sources.landed import read_table
@@ -53,3 +54,17 @@ def test_core_paths_stay_in_the_jvm(spark, small_dir):
 def test_copy_reports_shuffle_once(spark, tiny_dir, report):
     plan = _plan(report(read_table(spark, tiny_dir, "quote_loads")))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
+def test_bars_are_traced_in_one_shuffle(spark):
+    day = D(2024, 1, 2)
+    landed = quotes(spark, [bar(1, "A", day, 10.0), bar(1, "A", day, 10.0), bar(2, "A", day, 11.0, fetched=ts(D(2024, 1, 9))),
+                            bar(3, "A", day, 11.0), bar(9, "A", day, 11.0), bar(9, "B", day, 12.0)])
+    # Run 2 is listed under both watchlists, run 9 under none.
+    listed = runs(spark, [(load, name, ["A"], "1mo", day, ts(day)) for load, name in ((1, "x"), (2, "x"), (2, "y"), (3, "y"))])
+    found = copies.bar_lineage(landed, listed)
+    assert {(r.ticker, r.first_fetched == r.last_fetched, r.runs, r.watchlists) for r in found.collect()} == {
+        ("A", False, 4, 2), ("B", True, 1, 0)}
+    tree = _plan(found).split("\n\n")[0]
+    assert "Expand" not in tree
+    assert len(re.findall(r"Exchange \(", tree.split("Join")[0])) == 1
