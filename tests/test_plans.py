@@ -68,3 +68,13 @@ def test_bars_are_traced_in_one_shuffle(spark):
     tree = _plan(found).split("\n\n")[0]
     assert "Expand" not in tree
     assert len(re.findall(r"Exchange \(", tree.split("Join")[0])) == 1
+
+
+def _before_shuffle(df) -> str:
+    """What tasks do with the rows they read, before these are dealt out."""
+    return _plan(df).split("\n\n")[0].rpartition("Exchange")[2]
+
+
+def test_close_series_sorts_only_dealt_out_rows(spark):
+    first = _before_shuffle(copies.close_series(quotes(spark, [bar(1, "A", D(2024, 1, 2), 10.0)])))
+    assert "Scan" in first and "Sort" not in first and "Window" not in first
