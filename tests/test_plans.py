@@ -12,6 +12,7 @@ import pytest
 from tests.builders import D, bar, quotes, runs, ts
 from tickhouse import jobs
 from tickhouse.operators import copies, reshape, selection
+from tickhouse.sinks.tables import newest_rows
 from tickhouse.sources.landed import read_table
 
 
@@ -78,3 +79,9 @@ def _before_shuffle(df) -> str:
 def test_close_series_sorts_only_dealt_out_rows(spark):
     first = _before_shuffle(copies.close_series(quotes(spark, [bar(1, "A", D(2024, 1, 2), 10.0)])))
     assert "Scan" in first and "Sort" not in first and "Window" not in first
+
+
+def test_keyed_tables_sort_only_dealt_out_rows(spark):
+    landed = quotes(spark, [bar(1, "A", D(2024, 1, 2), 10.0)])
+    first = _before_shuffle(newest_rows(landed, copies.KEY, ["load_id"], landed.columns))
+    assert "Scan" in first and "Sort" not in first and "Window" not in first

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickhouse.session import fresh_path
+from tickhouse.session import deal_out, fresh_path
 from tickhouse.sinks.datasets import is_stored
 
 
@@ -122,10 +122,10 @@ def default_buckets(spark: SparkSession) -> int:
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Of every key the row with the greatest ``order``, ties going to the greater
-    values (nulls last), so the winner never depends on row order. Spark keeps
-    each key's first row per task before the shuffle (window group limit)."""
+    values (nulls last), so the winner never depends on row order. Rows are dealt
+    out by key before they are sorted: else every task would sort all that it reads."""
     ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in [*order, *columns]])
-    return rows.withColumn("_rn", F.row_number().over(ranking)).where(F.col("_rn") == 1).select(*columns)
+    return deal_out(rows, keys).withColumn("_rn", F.row_number().over(ranking)).where(F.col("_rn") == 1).select(*columns)
 
 
 def upsert_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
